@@ -1,0 +1,30 @@
+"""Size-checked broadcasting.
+
+Two cases:
+
+* A side derived by aggregation (one row per year, per sheet, per group) is
+  left unhinted. Adaptive execution measures the side's actual shuffle output
+  at run time and turns the join into a broadcast only when that size is under
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold``; beyond it the join stays a
+  shuffled sort-merge join. The check costs no extra pass over the input.
+* A stored table (a dimension read from files) can be checked up front from
+  its row count, which Parquet answers from file footers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Leave the broadcast decision to adaptive execution's runtime size check."""
+    return df
+
+
+def broadcast_table_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of a stored table when it has at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
