@@ -27,20 +27,23 @@ def _key(by: list[str] | None):
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 64, weight: str | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation (position (n - 1) p), per group.
 
     Returns ``by + [prob, n, value]``. NULL values are ignored; a group without
-    values gives no rows.
+    values gives no rows. With ``weight`` the input is already a histogram:
+    each row stands for ``weight`` copies of its value.
     """
     by = _key(by)
     g = by if by else ["_g"]
-    d = df.select(*[qcol(c) for c in by], qcol(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    w = qcol(weight).cast("long") if weight else F.lit(1).cast("long")
+    d = df.select(*[qcol(c) for c in by], qcol(value).cast("double").alias("_v"), w.alias("_w")) \
+        .filter(F.col("_v").isNotNull() & (F.col("_w") > 0))
     if not by:
         d = d.withColumn("_g", F.lit(0))
-    hist = d.groupBy(*g, "_v").agg(F.count("*").alias("_c"))
+    hist = d.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = d.groupBy(*g).agg(F.percentile_approx("_v", fractions, 10000).alias("_bounds"))
+    bounds = hist.groupBy(*g).agg(F.percentile_approx("_v", fractions, 10000).alias("_bounds"))
     hist = hist.join(broadcast_if_small(bounds), g, "inner").withColumn(
         "_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))).drop("_bounds")
     per_bucket = hist.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))

@@ -16,6 +16,7 @@ from tessera.operators import cleaning, quality
 from tessera.sources import text_reports, workbooks
 from tessera.sources.schema import (ENTITY, MEASURES, PANEL_COLUMNS, PANEL_TYPES, PCT_COLUMNS, PERIOD)
 from tessera.sources.tables import Tables
+from tessera.plans.stages import shared_stage
 
 ANCHOR_YEAR = 2025
 PANEL_YEARS = (2016, 2025)
@@ -43,8 +44,12 @@ def unchecked_panel(spark: SparkSession, folder: str, anchor: int = ANCHOR_YEAR)
 
 
 def school_panel(spark: SparkSession, folder: str, anchor: int = ANCHOR_YEAR) -> DataFrame:
-    """The checked panel: one row per school and year; a repeated key fails the job."""
-    return quality.require_unique(unchecked_panel(spark, folder, anchor), [ENTITY, PERIOD], "school panel")
+    """The checked panel: one row per school and year; a repeated key fails the job.
+
+    Persisted once per session and folder, since most jobs start from it.
+    """
+    return shared_stage(spark, folder, f"school_panel:{anchor}", lambda: quality.require_unique(
+        unchecked_panel(spark, folder, anchor), [ENTITY, PERIOD], "school panel"))
 
 
 def write_panel(spark: SparkSession, folder: str, out: str) -> DataFrame:
