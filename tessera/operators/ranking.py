@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.common import qcol
 from tessera.operators.sizing import broadcast_if_small
+from tessera.session import checkpoint_dir
 
 _ID_BITS = 33
 
@@ -90,6 +91,12 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
     sorted_df = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ID_BITS))
+    # Range bounds come from a sample whose input order is not fixed after a
+    # shuffle, so the numbered rows are materialised once (a reliable
+    # checkpoint in the session's checkpoint folder) and both the partition
+    # counts and the final rows are read from that single copy.
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg((F.max("_idx") + 1).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.withColumn("_off", F.sum("_cnt").over(w) - F.col("_cnt")).select("_pid", "_off")
