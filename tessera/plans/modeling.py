@@ -481,7 +481,7 @@ def clustered_standard_errors(spark: SparkSession, folder: str, cluster: str = E
         resid = F.when(F.col("target") == t, F.col("y") - pred) if resid is None else resid.when(F.col("target") == t, F.col("y") - pred)
     e = design.withColumn("_e", resid)
     score = e.groupBy("target", cluster).agg(
-        F.sum("_e").alias("_s0"), *[F.sum(F.coalesce(F.col("x")[j], F.lit(0.0)) * F.col("_e")).alias(f"_s{j + 1}")
+        F.sum("_e").alias("_s0"), *[F.sum(F.coalesce(F.try_element_at("x", F.lit(j + 1)), F.lit(0.0)) * F.col("_e")).alias(f"_s{j + 1}")
                                     for j in range(kmax)])
     cols = [f"_s{j}" for j in range(kmax + 1)]
     meat = linear.moment_sums(score.withColumn("_one", F.lit(1.0)), ["target"], ["_one"] + cols)
