@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for tables a job writes and reads back."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its pandas functions.
+
+    When the package is installed on the executors (``--py-files`` or an image)
+    nothing is needed; otherwise the package folder is zipped on the driver once
+    per application and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package_dir):
+        root = os.path.dirname(package_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="tessera-pkg-"), "tessera.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import ship_package
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
