@@ -18,6 +18,58 @@ INCOME_COLUMNS = ["median_hh_income", "total_n_hh", "pov_share_under_1_00"]
 TRACT_ID_DIGITS = 11
 
 
+# Reference SQL (DuckDB, tables as views by name) stating what some jobs below return.
+
+TRACT_INCOME_SQL = """
+SELECT lpad(CAST(CAST(geoid AS BIGINT) AS VARCHAR), 11, '0') AS tract_id,
+       CAST(year AS INTEGER) AS year,
+       CASE WHEN median_hh_income >= 0 THEN median_hh_income END AS median_hh_income,
+       total_n_hh, pov_share_under_1_00
+FROM (SELECT DISTINCT * FROM tract_income)
+"""
+
+FOOD_ACCESS_SQL = """
+SELECT DISTINCT regexp_replace(trim(CensusTract), '\\.0$', '') AS tract_id,
+       Urban AS x_tract_urban, LILATracts_1And10 AS x_tract_lilatracts_1and10,
+       LILATracts_halfAnd10 AS x_tract_lilatracts_halfand10, LILATracts_1And20 AS x_tract_lilatracts_1and20,
+       LILATracts_Vehicle AS x_tract_lilatracts_vehicle, LowIncomeTracts AS x_tract_lowincometracts,
+       LA1and10 AS x_tract_la1and10, LAhalfand10 AS x_tract_lahalfand10, LA1and20 AS x_tract_la1and20
+FROM food_access
+WHERE lower(trim(State)) = 'lakeland'
+"""
+
+TRACT_KEY_SQL = """
+SELECT DISTINCT 'food_access' AS source, CensusTract AS raw,
+       regexp_replace(trim(CensusTract), '\\.0$', '') AS tract_id FROM food_access
+UNION ALL
+SELECT DISTINCT 'tract_income', CAST(CAST(geoid AS BIGINT) AS VARCHAR), CAST(CAST(geoid AS BIGINT) AS VARCHAR)
+FROM tract_income
+UNION ALL
+SELECT DISTINCT 'tracts', tract_id, trim(tract_id) FROM tracts
+"""
+
+MERCATOR_POINTS_SQL = """
+SELECT NCESSCH,
+       CASE WHEN LAT IS NOT NULL AND LON IS NOT NULL THEN 6378137.0 * radians(LON) END AS x,
+       CASE WHEN LAT IS NOT NULL AND LON IS NOT NULL THEN 6378137.0 * ln(tan(pi() / 4 + radians(LAT) / 2)) END AS y
+FROM school_locations
+"""
+
+INCOME_CLASSES_SQL = """
+WITH clean AS (
+  SELECT lpad(CAST(CAST(geoid AS BIGINT) AS VARCHAR), 11, '0') AS tract_id, CAST(year AS INTEGER) AS year,
+         CASE WHEN median_hh_income >= 0 THEN median_hh_income END AS income
+  FROM (SELECT DISTINCT * FROM tract_income)
+), breaks AS (
+  SELECT year, list_distinct(quantile_cont(income, [0.2, 0.4, 0.6, 0.8])) AS b
+  FROM clean WHERE income IS NOT NULL GROUP BY year
+)
+SELECT c.tract_id, c.year,
+       CASE WHEN c.income IS NOT NULL THEN CAST(1 + len(list_filter(b.b, lambda x: x < c.income)) AS INTEGER) END AS class
+FROM clean c LEFT JOIN breaks b USING (year)
+"""
+
+
 # ------------------------------------------------------------------ layers
 
 def tract_layer(spark: SparkSession, folder: str) -> DataFrame:
