@@ -55,20 +55,6 @@ SELECT NCESSCH,
 FROM school_locations
 """
 
-INCOME_CLASSES_SQL = """
-WITH clean AS (
-  SELECT lpad(CAST(CAST(geoid AS BIGINT) AS VARCHAR), 11, '0') AS tract_id, CAST(year AS INTEGER) AS year,
-         CASE WHEN median_hh_income >= 0 THEN median_hh_income END AS income
-  FROM (SELECT DISTINCT * FROM tract_income)
-), breaks AS (
-  SELECT year, list_distinct(quantile_cont(income, [0.2, 0.4, 0.6, 0.8])) AS b
-  FROM clean WHERE income IS NOT NULL GROUP BY year
-)
-SELECT c.tract_id, c.year,
-       CASE WHEN c.income IS NOT NULL THEN CAST(1 + len(list_filter(b.b, lambda x: x < c.income)) AS INTEGER) END AS class
-FROM clean c LEFT JOIN breaks b USING (year)
-"""
-
 
 # ------------------------------------------------------------------ layers
 
