@@ -72,14 +72,15 @@ def test_dimensions_equal_reference_sql_where_determined(spark, folder, job, sql
 
 
 def test_income_classes_equal_reference_sql(spark, data_root):
+    """Checked on years where no tract has two differing rows (their breaks are then determined)."""
     folder = os.path.join(data_root, "sf0.001")
     got = {(r["tract_id"], r["year"]): r["class"] for r in analysis.income_map_classes(spark, folder).collect()}
     want = _duck(folder).execute(analysis.INCOME_CLASSES_SQL).df()
-    conflicting = want.groupby(["tract_id", "year"]).size()
-    single = set(conflicting[conflicting == 1].index)
+    sizes = want.groupby(["tract_id", "year"]).size()
+    open_years = {y for (_, y), n in sizes.items() if n > 1}
     checked = 0
     for r in want.itertuples(index=False):
-        if (r.tract_id, r.year) in single:
+        if r.year not in open_years:
             w = None if pd.isna(r._2) else int(r._2)
             assert got[(r.tract_id, r.year)] == w
             checked += 1
