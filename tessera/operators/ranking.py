@@ -4,9 +4,12 @@ Spark's ``percentile`` keeps every value of a group in one buffer, and a window
 without a partition key sorts every row in one task. The helpers here stay
 distributed instead:
 
-* ``exact_percentiles`` builds a histogram of distinct values, splits it into
-  value buckets bounded by a mergeable approximate sketch, and derives exact
-  ranks from per-bucket counts, so no task ever holds a whole group.
+* ``exact_percentiles`` builds a histogram of distinct values. When the widest
+  group has a bounded number of distinct values (checked with one aggregate)
+  the built-in exact ``percentile`` with the counts as frequencies is used;
+  otherwise the histogram is split into value buckets bounded by a mergeable
+  approximate sketch and exact ranks come from per-bucket counts, so no task
+  ever holds a whole unbounded group.
 * ``global_rank`` range-partitions and sorts rows, numbers them inside each
   partition, and adds the counts of earlier partitions.
 """
@@ -22,6 +25,10 @@ from tessera.session import checkpoint_dir
 
 _ID_BITS = 33
 
+# Largest number of distinct values per group for which the built-in exact
+# ``percentile`` (a hash map of value -> count per group) is used directly.
+MAX_DISTINCT_IN_BUFFER = 1_000_000
+
 
 def _key(by: list[str] | None):
     return list(by) if by else []
@@ -43,6 +50,15 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[st
     if not by:
         d = d.withColumn("_g", F.lit(0))
     hist = d.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
+    widest = hist.groupBy(*g).count().agg(F.max("count").alias("m")).first()["m"]
+    if widest is not None and widest <= MAX_DISTINCT_IN_BUFFER:
+        # Every group's buffer holds at most ``widest`` distinct values: one exact aggregate.
+        agg = hist.groupBy(*g).agg(F.sum("_c").alias("n"),
+                                   F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"))
+        out = agg.select(*g, "n", F.posexplode("_q").alias("_i", "value")) \
+            .withColumn("prob", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)) \
+            .select(*g, "prob", "n", "value")
+        return out.drop("_g") if not by else out
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy(*g).agg(F.percentile_approx("_v", fractions, 10000).alias("_bounds"))
     hist = hist.join(broadcast_if_small(bounds), g, "inner").withColumn(

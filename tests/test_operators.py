@@ -139,3 +139,16 @@ def test_mercator_round_trip(spark):
     for r in back.select(lon2.alias("lon2"), lat2.alias("lat2"), "lon", "lat").collect():
         assert math.isclose(r["lon2"], r["lon"], abs_tol=1e-9)
         assert math.isclose(r["lat2"], r["lat"], abs_tol=1e-9)
+
+
+def test_exact_percentiles_bucketed_path_matches_numpy(spark, monkeypatch):
+    from tessera.operators import ranking
+    monkeypatch.setattr(ranking, "MAX_DISTINCT_IN_BUFFER", 0)
+    rnd = np.random.default_rng(5)
+    vals = np.round(rnd.normal(size=700), 2)
+    df = spark.createDataFrame([(int(i % 2), float(v)) for i, v in enumerate(vals)], "g int, v double")
+    got = {(r["g"], r["prob"]): r["value"] for r in ranking.exact_percentiles(df, "v", [0.1, 0.5, 0.9], ["g"]).collect()}
+    for g in range(2):
+        sub = vals[np.arange(len(vals)) % 2 == g]
+        for p in (0.1, 0.5, 0.9):
+            assert math.isclose(got[(g, p)], float(np.quantile(sub, p)), rel_tol=1e-12, abs_tol=1e-12)
