@@ -7,11 +7,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontamination, license_scan, near_duplicates, nearest_neighbours, source_mixing,
-                         web_archive)
+from tessera.llm import (decontamination, license_scan, near_duplicates, nearest_neighbours, pseudonyms, quality,
+                         repeated_text, source_mixing, url_filter, web_archive)
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
+#: Which parts of the web may be crawled.
+URL_RULES = (
+    url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"))
+#: Session setting with the secret key of the pseudonyms, and the key used where it is not set.
+KEY_SETTING, SAMPLE_KEY = "spark.tessera.pseudonym.key", "sample key, set your own"
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
@@ -61,3 +69,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_archives(index).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
+    key = spark.conf.get(KEY_SETTING, SAMPLE_KEY)
+    return pseudonyms.with_pseudonyms(read_table(spark, folder, "documents"), key)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how much of it occurs earlier, and a digest of what is left."""
+    found = repeated_text.without_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every page's URL; URLs that the rules decide train the classifier for the others."""
+    pages = read_table(spark, folder, "pages")
+    host, path = url_filter.host_and_path(F.col("url"))
+    rule = url_filter.longest_rule(host, path, URL_RULES)
+    return url_filter.url_verdicts(pages, URL_RULES, pages.select("url", rule["verdict"].alias("verdict")))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    return quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-#: Texts are handled in slices of about so many bytes, which bounds a task's memory;
-#: a longer text forms a slice of its own.
-SLICE_BYTES = 2 << 20
+#: Texts are handled in slices of about so many bytes and of so many texts at most, which
+#: bounds a task's memory; a longer text forms a slice of its own.
+SLICE_BYTES, SLICE_TEXTS = 2 << 20, 4096
 
 _CODES = np.arange(256)
 #: Bytes of words that end at white space: everything but blank and the controls 9-13.
@@ -85,6 +85,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+            to = min(to, at + SLICE_TEXTS)
             yield as_texts(batch.slice(at, to - at), column)
             at = to
 
