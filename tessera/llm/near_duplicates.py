@@ -16,7 +16,8 @@ them apart. The join therefore works in levels, from cheap to thorough:
    window of a region is replicated to it, regions are joined exactly in bounded
    pieces, and documents far from all pivots recurse with new pivots.
 
-A linked pair escapes steps 2 and 3 with a chance below 1e-11; all links are decided on
+Joins of whole texts and sets always shuffle, so a run costs the same per document at
+every size. A linked pair escapes steps 2 and 3 with a chance below 1e-11; all links are decided on
 whole sets.
 """
 
@@ -127,7 +128,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b") \
+    return pairs.select("a", "b").join(left.hint("merge"), "a").join(right.hint("merge"), "b") \
         .where(100 * both >= SIMILARITY_PERCENT * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
@@ -259,7 +260,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     (_, shared), (wide, shared_wide) = LEVELS
     pairs, common = _candidates(first.select("doc_id", F.col("n_shingles").alias("n"), "sketch"), shared, scratch)
     wanted = pairs.select("a").union(pairs.select("b")).union(common).distinct().toDF("doc_id")
-    sets = scratch.save(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets = scratch.save(texts.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _whole_sets, "doc_id long, n long, shingles array<long>"), "sets")
     wider = sets.join(common, "doc_id", "left_semi") \
         .select("doc_id", "n", F.slice("shingles", 1, wide).alias("sketch"))
