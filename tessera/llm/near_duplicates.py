@@ -165,6 +165,16 @@ class _Overlaps:
         return both, self.sizes + len(one) - both
 
 
+def _apart(pivots: list[np.ndarray]) -> list[np.ndarray]:
+    """Leave out pivots that would be at home with an earlier one, so that regions overlap little."""
+    kept: list[np.ndarray] = []
+    for one in pivots:
+        both, union = _Overlaps(kept).similarity(one)
+        if not (2 * both >= union).any():
+            kept.append(one)
+    return kept
+
+
 def _regions(pivots: list[np.ndarray]):
     """Deals sets to the regions of their nearest pivot and of all pivots in the window.
 
@@ -221,8 +231,8 @@ def _family_links(family: DataFrame, scratch: Scratch) -> list[DataFrame]:
             return links
         sizes = np.cumsum([row.n for row in chosen])
         chosen = [row.doc_id for row in chosen[:max(1, int(np.searchsorted(sizes, PIVOT_SHINGLES)))]]
-        pivots = [np.array(row.shingles, np.int64)
-                  for row in family.where(F.col("doc_id").isin(chosen)).select("shingles").toLocalIterator()]
+        pivots = _apart([np.array(row.shingles, np.int64) for row in
+                         family.where(F.col("doc_id").isin(chosen)).select("shingles").toLocalIterator()])
         dealt = scratch.save(family.mapInArrow(
             _regions(pivots), "doc_id long, n long, shingles array<long>, region long, home boolean"), "regions")
         inside = dealt.where("region >= 0")
