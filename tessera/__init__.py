@@ -12,7 +12,7 @@ sources    readers for raw inputs (workbook cells, headerless text, WKT) and sin
 functions  column expressions (text, numbers, codes, grades, projections, p-values)
 operators  table operators (cleaning, joins, quality, ranks, segregation, spatial, models)
 plans      end-to-end jobs built from the operators, each taking (spark, folder)
-streaming  incremental ingestion of newly published vintages
+llm        corpus preparation for language-model training
 """
 
 __all__ = ["session"]

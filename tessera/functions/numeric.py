@@ -24,9 +24,3 @@ def to_number(col, thousands: bool = False) -> Column:
         c = F.regexp_replace(c, ",", "")
     s = strip(c)
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-
-
-def nan_to_null(col) -> Column:
-    """NaN compares greater than every number in Spark; make it a NULL instead."""
-    c = as_col(col)
-    return F.when(~F.isnan(c), c)

@@ -94,12 +94,6 @@ def group_folds(df: DataFrame, group: str, k: int = 5, by: list[str] | None = No
     return j.select(*by, group, F.col("n_rows").cast("long"), fold.cast("int").alias(fold_col))
 
 
-def contiguous_folds(n: int, k: int) -> list[int]:
-    """Sizes of k contiguous folds over n ordered rows (the first n % k get one more)."""
-    q, rem = divmod(n, k)
-    return [q + 1 if i < rem else q for i in range(k)]
-
-
 def contiguous_fold_of(rank, n, k: int = 5):
     """Fold of the 1-based ``rank`` among ``n`` ordered rows split into k contiguous folds."""
     i = rank - 1
@@ -113,5 +107,3 @@ def temporal_split(df: DataFrame, period: str, last_train, name: str = "split")
     """'train' for periods up to ``last_train``, 'test' after."""
     return df.withColumn(name, F.when(F.col(period) <= last_train, F.lit("train"))
                          .when(F.col(period) > last_train, F.lit("test")))
-
-

@@ -115,24 +115,24 @@ def elastic_net_cd(g: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray,
                    tol: float = 1e-10, max_sweeps: int = 20000) -> np.ndarray:
     """Minimise 1/2 b'Gb - c'b + l1 |b|_1 + l2/2 |b|^2 for many problems at once.
 
-    ``g`` (S, p, p) and ``c`` (S, p) are per data set; ``l1``, ``l2`` (B,) per
-    penalty. Returns b with shape (S, B, p). With G the centred Gram matrix / n
+    ``g`` (S, p, p) and ``c`` (S, p) are per data set; ``l1``, ``l2`` are per
+    penalty (B,), or per penalty and feature (B, p). Fails if it does not converge. Returns b with shape (S, B, p). With G the centred Gram matrix / n
     this is the elastic net RSS/2n + alpha rho |b|_1 + alpha (1 - rho)/2 |b|^2.
     """
     s, p = c.shape
     b = np.zeros((s, len(l1), p))
     q = np.zeros_like(b)
     diag = np.einsum("sii->si", g)
-    l1 = np.asarray(l1, dtype=float)[None, :]
-    l2 = np.asarray(l2, dtype=float)[None, :]
+    l1, l2 = (np.broadcast_to(x if x.ndim == 2 else x[:, None], (len(x), p))[None]
+              for x in (np.asarray(l1, dtype=float), np.asarray(l2, dtype=float)))
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
             old = b[:, :, j]
             dj = diag[:, j][:, None]
             r = c[:, j][:, None] - q[:, :, j] + dj * old
-            den = dj + l2
-            new = np.where(den > 0, np.sign(r) * np.maximum(np.abs(r) - l1, 0.0) / np.where(den > 0, den, 1.0), 0.0)
+            den = dj + l2[:, :, j]
+            new = np.where(den > 0, np.sign(r) * np.maximum(np.abs(r) - l1[:, :, j], 0.0) / np.where(den > 0, den, 1.0), 0.0)
             delta = new - old
             step = np.abs(delta).max()
             if step > 0:
@@ -140,8 +140,8 @@ def elastic_net_cd(g: np.ndarray, c: np.ndarray, l1: np.ndarray, l2: np.ndarray,
                 q += delta[:, :, None] * g[:, j, :][:, None, :]
                 biggest = max(biggest, step)
         if biggest < tol:
-            break
-    return b
+            return b
+    raise ArithmeticError(f"coordinate descent still moves by {biggest:.1e} after {max_sweeps} sweeps")
 
 
 def residual_forms(beta: np.ndarray, mu: np.ndarray, scale: np.ndarray, ybar: float, intercept: float | None,

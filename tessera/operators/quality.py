@@ -93,8 +93,12 @@ def contract_counts(df: DataFrame, stage: str, keys: list[str], period: str | No
 
 
 def enforce_contracts(df: DataFrame, report: DataFrame, offenders_path: str, keys: list[str],
-                      period: str | None = None, period_range: tuple | None = None) -> None:
-    """Strict mode: save offending rows under ``offenders_path`` and raise if any rule fails."""
+                      period: str | None = None, period_range: tuple | None = None,
+                      domain_cols: list[str] | None = None, lo: float = 0.0, hi: float = 100.0) -> None:
+    """Strict mode: save offending rows under ``offenders_path`` and raise if any rule fails.
+
+    An existing folder is never overwritten.
+    """
     failed = [r["rule"] for r in report.filter(F.col("violations") > 0).select("rule").collect()]
     if not failed:
         return
@@ -108,7 +112,9 @@ def enforce_contracts(df: DataFrame, report: DataFrame, offenders_path: str, key
             bad = bad | F.col(k).isNull()
     if "year_domain" in failed and period and period_range:
         bad = bad | ~F.col(period).between(*period_range)
-    df.filter(F.coalesce(bad, F.lit(True))).write.mode("overwrite").parquet(offenders_path)
+    for c in domain_cols or []:
+        bad = bad | F.coalesce((qcol(c) < lo) | (qcol(c) > hi), F.lit(False))
+    df.filter(F.coalesce(bad, F.lit(True))).drop("_n").write.parquet(offenders_path)
     raise ContractViolation(f"contract rules failed: {', '.join(failed)}")
 
 
@@ -182,12 +188,6 @@ def panel_coverage(df: DataFrame, entity: str, period: str) -> DataFrame:
     return by_period.unionByName(overall)
 
 
-def value_counts(df: DataFrame, col: str, keep_null: bool = True) -> DataFrame:
-    """Distinct values with their frequency, optionally counting NULL."""
-    out = df.groupBy(col).agg(F.count("*").alias("n"))
-    return out if keep_null else out.filter(F.col(col).isNotNull())
-
-
 def null_shares(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """NULL share of every column (one aggregate), long form (column, null_share)."""
     cols = cols or df.columns

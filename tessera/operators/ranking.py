@@ -2,14 +2,11 @@
 
 Spark's ``percentile`` keeps every value of a group in one buffer, and a window
 without a partition key sorts every row in one task. The helpers here stay
-distributed instead:
-
-* ``exact_percentiles`` builds a histogram of distinct values. When the widest
-  group has a bounded number of distinct values (checked with one aggregate)
-  the built-in exact ``percentile`` with the counts as frequencies is used;
-  otherwise the histogram is split into value buckets bounded by a mergeable
-  approximate sketch and exact ranks come from per-bucket counts, so no task
-  ever holds a whole unbounded group.
+distributed at any size:
+
+* ``exact_percentiles`` counts equal values, range-partitions the counts by group and
+  value, adds up each partition, and looks only into the partitions that hold a wanted
+  rank.
 * ``global_rank`` range-partitions and sorts rows, numbers them inside each
   partition, and adds the counts of earlier partitions.
 """
@@ -20,78 +17,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.common import qcol
-from tessera.operators.sizing import broadcast_if_small
 from tessera.session import checkpoint_dir
 
 _ID_BITS = 33
 
-# Largest number of distinct values per group for which the built-in exact
-# ``percentile`` (a hash map of value -> count per group) is used directly.
-MAX_DISTINCT_IN_BUFFER = 1_000_000
-
 
 def _key(by: list[str] | None):
     return list(by) if by else []
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                      buckets: int = 64, weight: str | None = None) -> DataFrame:
+                      weight: str | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation (position (n - 1) p), per group.
 
     Returns ``by + [prob, n, value]``. NULL values are ignored; a group without
-    values gives no rows. With ``weight`` the input is already a histogram:
-    each row stands for ``weight`` copies of its value.
+    values gives no rows, and the columns ``by`` must not be NULL. With ``weight`` the
+    input is already a histogram: each row stands for ``weight`` copies of its value.
     """
     by = _key(by)
-    g = by if by else ["_g"]
     w = qcol(weight).cast("long") if weight else F.lit(1).cast("long")
-    d = df.select(*[qcol(c) for c in by], qcol(value).cast("double").alias("_v"), w.alias("_w")) \
-        .filter(F.col("_v").isNotNull() & (F.col("_w") > 0))
-    if not by:
-        d = d.withColumn("_g", F.lit(0))
-    hist = d.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
-    widest = hist.groupBy(*g).count().agg(F.max("count").alias("m")).first()["m"]
-    if widest is not None and widest <= MAX_DISTINCT_IN_BUFFER:
-        # Every group's buffer holds at most ``widest`` distinct values: one exact aggregate.
-        agg = hist.groupBy(*g).agg(F.sum("_c").alias("n"),
-                                   F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"))
-        out = agg.select(*g, "n", F.posexplode("_q").alias("_i", "value")) \
-            .withColumn("prob", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)) \
-            .select(*g, "prob", "n", "value")
-        return out.drop("_g") if not by else out
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = hist.groupBy(*g).agg(F.percentile_approx("_v", fractions, 10000).alias("_bounds"))
-    hist = hist.join(broadcast_if_small(bounds), g, "inner").withColumn(
-        "_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))).drop("_bounds")
-    per_bucket = hist.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    w_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("_off", F.sum("_bc").over(w_bucket) - F.col("_bc")) \
-        .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*g)))
-    w_in = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.join(per_bucket, g + ["_b"], "inner") \
-        .withColumn("_end", F.col("_off") + F.sum("_c").over(w_in)) \
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-    totals = per_bucket.select(*g, "_n").distinct()
-    targets = totals.select(*g, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
-    h = (F.col("_n") - 1) * F.col("prob")
-    targets = targets.withColumn("_lo", F.floor(h).cast("long") + 1) \
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n"))) \
-        .withColumn("_frac", h - F.floor(h))
-    cand = ranked.select(*g, "_v", "_start", "_end").join(targets, g, "inner")
-    lo = cand.filter((F.col("_start") <= F.col("_lo")) & (F.col("_lo") <= F.col("_end"))) \
-        .select(*g, "prob", "_n", "_frac", F.col("_v").alias("_vlo"))
-    hi = cand.filter((F.col("_start") <= F.col("_hi")) & (F.col("_hi") <= F.col("_end"))) \
-        .select(*g, "prob", F.col("_v").alias("_vhi"))
-    out = lo.join(hi, g + ["prob"], "inner").select(
-        *g, "prob", F.col("_n").alias("n"),
-        (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
-    return out.drop("_g") if not by else out
-
-
-def exact_median(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
-    """Exact median (mean of the middle two for an even count) per group: ``by + [median]``."""
-    out = exact_percentiles(df, value, [0.5], by)
-    return out.select(*_key(by), F.col("value").alias("median"))
+    counts = df.select(*[qcol(c) for c in by], qcol(value).cast("double").alias("_v"), w.alias("_w")) \
+        .filter(F.col("_v").isNotNull() & (F.col("_w") > 0)).groupBy(*by, "_v").agg(F.sum("_w").alias("_c"))
+    # Range bounds come from a sample, so the partitions are written once and read from there.
+    checkpoint_dir(df.sparkSession)
+    counts = counts.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*by)
+    before = F.sum("_in").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = counts.groupBy(*by, "_part").agg(F.sum("_c").alias("_in")) \
+        .withColumns({"n": F.sum("_in").over(group), "_before": before - F.col("_in")})
+    wanted = parts.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \
+        .withColumn("_at", (F.col("n") - 1) * F.col("prob")) \
+        .withColumn("_rank", F.explode(F.array(F.floor("_at"), F.ceil("_at")))) \
+        .filter((F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_before") + F.col("_in")))
+    inside = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = counts.join(wanted.select(*by, "_part").distinct(), [*by, "_part"], "left_semi") \
+        .withColumn("_end", F.sum("_c").over(inside))
+    offset = F.col("_rank") - F.col("_before")
+    found = near.join(wanted.drop("_in"), [*by, "_part"]) \
+        .filter((offset < F.col("_end")) & (offset >= F.col("_end") - F.col("_c")))
+    share = F.max("_at") - F.floor(F.max("_at"))
+    return found.groupBy(*by, "prob").agg(
+        F.max("n").alias("n"), (F.min("_v") + share * (F.max("_v") - F.min("_v"))).alias("value"))
 
 
 def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None,
@@ -124,7 +90,7 @@ def group_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "r
     """1-based rank within each group of ``by`` under ``order`` (distributed, see ``global_rank``)."""
     ranked = global_rank(df, [F.col(c) for c in by] + order, name="_grank")
     starts = ranked.groupBy(*by).agg(F.min("_grank").alias("_gstart"), F.count("*").alias("_gn"))
-    return ranked.join(broadcast_if_small(starts), by, "inner") \
+    return ranked.join(starts, by, "inner") \
         .withColumn(name, F.col("_grank") - F.col("_gstart") + 1).drop("_grank", "_gstart")
 
 
@@ -161,7 +127,7 @@ def quantile_classes(df: DataFrame, value: str, by: list[str], k: int = 5) -> Da
     q = exact_percentiles(df, value, probs, by)
     breaks = q.groupBy(*by).agg(F.array_distinct(F.transform(
         F.array_sort(F.collect_list(F.struct("prob", "value"))), lambda s: s["value"])).alias("_breaks"))
-    joined = df.join(broadcast_if_small(breaks), by, "left")
+    joined = df.join(breaks, by, "left")
     cls = F.when(qcol(value).isNotNull(), 1 + F.size(F.filter(
         F.coalesce(F.col("_breaks"), F.array().cast("array<double>")), lambda b: b < qcol(value))))
     return joined.withColumn("class", cls.cast("int")).drop("_breaks")
@@ -180,19 +146,6 @@ def auto_percent(df: DataFrame, cols: list[str], threshold: float = 1.0, prob: f
     return joined.drop("_k", "_scale")
 
 
-def top_k(df: DataFrame, by: list[str], score: Column, k: int, tie: list[str], name: str = "rank") -> DataFrame:
-    """Rows with the ``k`` highest scores per group, ranked 1..k; ties by the ``tie`` columns."""
-    w = Window.partitionBy(*by).orderBy(score.desc(), *[F.col(c) for c in tie])
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
-
-
-def best_per_group(df: DataFrame, by: list[str], score: str, order: str) -> DataFrame:
-    """The row with the highest score per group; the lowest ``order`` wins a tie (one aggregate)."""
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in by])
-    best = df.groupBy(*by).agg(F.max_by(payload, F.struct(F.col(score), -F.col(order))).alias("_best"))
-    return best.select(*by, "_best.*")
-
-
 def latest_snapshot(df: DataFrame, entity: str, period: str, cols: list[str]) -> DataFrame:
     """Per entity and column: the value of the latest period where it is not NULL, and that period."""
     aggs = []

@@ -1,18 +1,17 @@
 """Segregation measures over units (schools) grouped by region and period.
 
 For unit i of one group ``by`` (e.g. a year): t_i is enrolment, a_i and b_i are
-group counts, and T, A, B their totals. Totals are computed with one grouped
-aggregate and joined back (they are one row per group, so the join is a
-size-checked broadcast); no window is partitioned by the few, large groups.
+group counts, and T, A, B their totals. The totals of all measures are computed with
+one grouped aggregate and broadcast, since they are one row per region and period;
+units are never shuffled by these few, large groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.common import qcol
-from tessera.operators.sizing import broadcast_if_small
 
 
 def counts_from_percent(df: DataFrame, total: str, pct_cols: dict[str, str], prefix: str = "n_") -> DataFrame:
@@ -31,18 +30,23 @@ def complement_count(df: DataFrame, total: str, part: str, name: str) -> DataFra
     return df.withColumn(name, F.greatest(qcol(total) - F.coalesce(qcol(part), F.lit(0)), F.lit(0)).cast("long"))
 
 
-def group_totals(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Null-skipping sums per key; an all-NULL sum is 0."""
-    return df.groupBy(*keys).agg(*[F.coalesce(F.sum(qcol(c)), F.lit(0)).alias(c) for c in cols])
+def attach_totals(units: DataFrame, by: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add grouped sums to every unit; there is one row of sums per region and period."""
+    totals = units.groupBy(*by).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    return units.join(F.broadcast(totals), by)
 
 
-def _pairs_long(units: DataFrame, unit_keys: list[str], by: list[str], pairs: list[tuple[str, str, str]],
-                extra: list[str] | None = None) -> DataFrame:
-    extra = extra or []
-    arr = F.array(*[F.struct(F.lit(name).alias("pair"), qcol(a).cast("double").alias("a"),
-                             qcol(b).cast("double").alias("b")) for name, a, b in pairs])
-    keep = list(dict.fromkeys(unit_keys + by + extra))
-    return units.select(*[qcol(c) for c in keep], F.inline(arr))
+def _pairs(units: DataFrame, pairs: list[tuple[str, str, str]], by: list[str], keep: list[str]) -> DataFrame:
+    """One row per unit and pair with both counts and totals; pairs without members are left out."""
+    sums = {f"_{side}{i}": qcol(c).cast("double") for i, (_, a, b) in enumerate(pairs) for side, c in (("a", a), ("b", b))}
+    rows = F.array(*[F.struct(F.lit(name).alias("pair"), qcol(a).cast("double").alias("a"), qcol(b).cast("double").alias("b"),
+                              F.col(f"_a{i}").alias("tot_a"), F.col(f"_b{i}").alias("tot_b"))
+                     for i, (name, a, b) in enumerate(pairs)])
+    return attach_totals(units, by, sums).select(*[qcol(c) for c in dict.fromkeys(keep + by)], F.inline(rows)) \
+        .filter((F.col("tot_a") > 0) & (F.col("tot_b") > 0)) \
+        .withColumn("a_share", F.coalesce(F.col("a"), F.lit(0.0)) / F.col("tot_a")) \
+        .withColumn("b_share", F.coalesce(F.col("b"), F.lit(0.0)) / F.col("tot_b")) \
+        .withColumn("contribution", 0.5 * F.abs(F.col("a_share") - F.col("b_share")))
 
 
 def dissimilarity_contributions(units: DataFrame, pairs: list[tuple[str, str, str]], by: list[str],
@@ -51,28 +55,14 @@ def dissimilarity_contributions(units: DataFrame, pairs: list[tuple[str, str, st
 
     Groups where A or B is NULL or not positive are dropped. NULL counts are 0.
     """
-    long = _pairs_long(units, unit_keys, by, pairs)
-    totals = long.groupBy(*by, "pair").agg(F.sum("a").alias("tot_a"), F.sum("b").alias("tot_b"),
-                                           F.count("*").alias("n_units"))
-    totals = totals.filter((F.col("tot_a") > 0) & (F.col("tot_b") > 0))
-    joined = long.join(broadcast_if_small(totals), by + ["pair"], "inner")
-    contrib = joined.select(
-        *unit_keys, *[c for c in by if c not in unit_keys], "pair", "n_units",
-        (F.coalesce(F.col("a"), F.lit(0.0)) / F.col("tot_a")).alias("a_share"),
-        (F.coalesce(F.col("b"), F.lit(0.0)) / F.col("tot_b")).alias("b_share"),
-    ).withColumn("contribution", 0.5 * F.abs(F.col("a_share") - F.col("b_share")))
-    index = contrib.groupBy(*by, "pair").agg(F.sum("contribution").alias("d"))
-    return contrib.join(broadcast_if_small(index), by + ["pair"], "inner")
+    rows = _pairs(units, pairs, by, unit_keys).drop("a", "b", "tot_a", "tot_b")
+    return rows.join(F.broadcast(dissimilarity_index(units, pairs, by)), by + ["pair"])
 
 
 def dissimilarity_index(units: DataFrame, pairs: list[tuple[str, str, str]], by: list[str]) -> DataFrame:
     """D per group and pair: sum over units of 0.5 x |a/A - b/B|, with the number of units."""
-    long = _pairs_long(units, [], by, pairs)
-    totals = long.groupBy(*by, "pair").agg(F.sum("a").alias("tot_a"), F.sum("b").alias("tot_b"))
-    totals = totals.filter((F.col("tot_a") > 0) & (F.col("tot_b") > 0))
-    joined = long.join(broadcast_if_small(totals), by + ["pair"], "inner")
-    term = 0.5 * F.abs(F.coalesce(F.col("a"), F.lit(0.0)) / F.col("tot_a") - F.coalesce(F.col("b"), F.lit(0.0)) / F.col("tot_b"))
-    return joined.groupBy(*by, "pair").agg(F.sum(term).alias("d"), F.count("*").alias("n_units"))
+    return _pairs(units, pairs, by, []).groupBy(*by, "pair") \
+        .agg(F.sum("contribution").alias("d"), F.count("*").alias("n_units"))
 
 
 def reconcile_index(contributions: DataFrame, by: list[str]) -> DataFrame:
@@ -82,23 +72,14 @@ def reconcile_index(contributions: DataFrame, by: list[str]) -> DataFrame:
     ).select(*by, "pair", "contribution_sum", (F.col("contribution_sum") - F.col("_d")).alias("gap"))
 
 
-def _group_long(units: DataFrame, unit_keys: list[str], by: list[str], total: str, groups: dict[str, str]) -> DataFrame:
-    arr = F.array(*[F.struct(F.lit(g).alias("group"), qcol(c).cast("double").alias("a")) for g, c in groups.items()])
-    keep = list(dict.fromkeys(unit_keys + by))
-    return units.select(*[qcol(c) for c in keep], qcol(total).cast("double").alias("t"), F.inline(arr))
-
-
 def composition_shares(units: DataFrame, unit_keys: list[str], by: list[str], total: str,
                        groups: dict[str, str]) -> DataFrame:
     """Unit share a/t and regional share A/T per group; T includes units whose a is NULL."""
-    long = _group_long(units, unit_keys, by, total, groups)
-    totals = long.groupBy(*by, "group").agg(F.sum("a").alias("tot_a"), F.sum("t").alias("tot_t"))
-    joined = long.join(broadcast_if_small(totals), by + ["group"], "inner")
-    return joined.select(
-        *unit_keys, *[c for c in by if c not in unit_keys], "group",
-        F.try_divide(F.col("a"), F.col("t")).alias("unit_share"),
-        F.try_divide(F.col("tot_a"), F.col("tot_t")).alias("region_share"),
-    )
+    sums = {"_t": qcol(total).cast("double")} | {f"_{g}": qcol(c).cast("double") for g, c in groups.items()}
+    rows = F.array(*[F.struct(
+        F.lit(g).alias("group"), F.try_divide(qcol(c).cast("double"), qcol(total).cast("double")).alias("unit_share"),
+        F.try_divide(F.col(f"_{g}"), F.col("_t")).alias("region_share")) for g, c in groups.items()])
+    return attach_totals(units, by, sums).select(*[qcol(c) for c in dict.fromkeys(unit_keys + by)], F.inline(rows))
 
 
 def location_quotient(units: DataFrame, unit_keys: list[str], by: list[str], total: str,
@@ -116,20 +97,14 @@ def exposure_index(units: DataFrame, unit_keys: list[str], by: list[str], total:
     Terms with a NULL a or b are skipped, but a non-null a still counts in A.
     The index is NULL when A is 0.
     """
-    names = list(groups)
-    pairs = [(ga, gb) for ga in names for gb in names if ga != gb]
-    arr = F.array(*[F.struct(F.lit(ga).alias("group_a"), F.lit(gb).alias("group_b"),
-                             qcol(groups[ga]).cast("double").alias("a"),
-                             qcol(groups[gb]).cast("double").alias("b")) for ga, gb in pairs])
-    keep = list(dict.fromkeys(unit_keys + by))
-    long = units.select(*[qcol(c) for c in keep], qcol(total).cast("double").alias("t"), F.inline(arr))
-    term = F.col("a") * F.try_divide(F.col("b"), F.col("t"))
-    sums = long.groupBy(*by, "group_a", "group_b").agg(
-        F.sum("a").alias("tot_a"), F.coalesce(F.sum(term), F.lit(0.0)).alias("tot_s"))
-    index = sums.select(*by, "group_a", "group_b",
-                        F.try_divide(F.col("tot_s"), F.col("tot_a")).alias("exposure"))
-    base = long.select(*[qcol(c) for c in keep], "group_a", "group_b")
-    return base.join(broadcast_if_small(index), by + ["group_a", "group_b"], "inner")
+    pairs = [(a, b) for a in groups for b in groups if a != b]
+    count = lambda g: qcol(groups[g]).cast("double")
+    sums = {f"_{g}": count(g) for g in groups} | {
+        f"_{a}_{b}": count(a) * F.try_divide(count(b), qcol(total).cast("double")) for a, b in pairs}
+    rows = F.array(*[F.struct(
+        F.lit(a).alias("group_a"), F.lit(b).alias("group_b"),
+        F.try_divide(F.coalesce(F.col(f"_{a}_{b}"), F.lit(0.0)), F.col(f"_{a}")).alias("exposure")) for a, b in pairs])
+    return attach_totals(units, by, sums).select(*[qcol(c) for c in dict.fromkeys(unit_keys + by)], F.inline(rows))
 
 
 def complete_case_totals(df: DataFrame, by: list[str], total: str, pct_cols: dict[str, str]) -> DataFrame:

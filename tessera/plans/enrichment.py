@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as geo
+from tessera.functions.grades import grade_label
 from tessera.functions.text import fold, strip
 from tessera.operators import quality, spatial
 from tessera.plans import places
 from tessera.plans.panel import ANCHOR_YEAR, school_panel
+from tessera.plans.segregation import segregation_table
 from tessera.sources.schema import ENTITY, PANEL_COLUMNS, PERIOD
+from tessera.sources.outputs import write_result
 from tessera.sources.tables import Tables
 from tessera.plans.stages import shared_stage
 
@@ -97,9 +100,31 @@ def enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
     return quality.require_unique(out, [ENTITY, PERIOD], "enriched panel (row growth)")
 
 
-def enrich_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every panel row once, with its tract and tract-level measures."""
-    return enriched_panel(spark, folder)
+def enrich_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every panel row once, with its tract and tract-level measures, written to ``out``."""
+    return write_result(enriched_panel(spark, folder), "enriched-panel", out)
+
+
+def school_roster_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of panel schools and of the location roster side by side, unmatched ones included.
+
+    Names are compared trimmed and in lower case; schools and locations without a name
+    share one row.
+    """
+    t = Tables(spark, folder)
+    named = lambda column: F.nullif(fold(column), F.lit(""))
+    schools = school_panel(spark, folder).filter(F.col(PERIOD) == ANCHOR_YEAR) \
+        .groupBy(named("school_name").alias("_s")).agg(F.countDistinct(ENTITY).alias("n_schools"))
+    places_ = t.school_locations.filter(F.col("STATE") == places.HOME_STATE_CODE) \
+        .groupBy(named("NAME").alias("_l")).agg(F.countDistinct("NCESSCH").alias("n_locations"))
+    patches = t.coord_patches.select(named("school_name").alias("name")).distinct().withColumn("_patch", F.lit(True))
+    both = schools.join(places_, F.col("_s").eqNullSafe(F.col("_l")), "full").select(
+        F.coalesce("_s", "_l").alias("name"), F.coalesce("n_schools", F.lit(0)).alias("n_schools"),
+        F.coalesce("n_locations", F.lit(0)).alias("n_locations"))
+    status = F.when(F.col("name").isNull(), "no_name").when(F.col("n_locations") == 0, "panel_only") \
+        .when(F.col("n_schools") == 0, "roster_only").otherwise("matched")
+    return both.join(patches, "name", "left").select(
+        "name", "n_schools", "n_locations", status.alias("status"), F.coalesce("_patch", F.lit(False)).alias("patched"))
 
 
 def latest_available(wanted: DataFrame, available: DataFrame, wanted_col: str, avail_col: str) -> DataFrame:
@@ -161,3 +186,28 @@ def latest_income_carry(spark: SparkSession, folder: str) -> DataFrame:
     a = aligned_panel(spark, folder)
     carried = carry_from_source_year(a, Tables(spark, folder).year_map, TRACT_INCOME_COLUMNS)
     return carried.select(ENTITY, PERIOD, "x_tract_median_hh_income")
+
+
+def modeling_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The table that models start from: the aligned panel with all tract and segregation features.
+
+    Every school-year occurs once; features without a match are NULL. The table is
+    written to ``out``; a repeated school-year stops the job.
+    """
+    aligned = aligned_panel(spark, folder)
+    food = places.food_access_dimension(spark, folder).withColumnRenamed("tract_id", "TRACTID")
+    tracts = places.tract_layer(spark, folder).select(F.col("tract_id").alias("TRACTID"), F.col("pop20").alias("x_tract_pop20"))
+    features = segregation_table(spark, folder)
+    indices = [c for c in features.columns if c.startswith(("d_", "rr_", "exp_"))]
+    features = features.select(ENTITY, PERIOD, *[F.col(c).alias(f"x_{c}") for c in indices])
+    flags = [c for c in food.columns if c != "TRACTID"]
+    by_school = aligned.select(ENTITY, "TRACTID").filter(F.col("TRACTID").isNotNull()).distinct() \
+        .join(tracts, "TRACTID", "left").join(food, "TRACTID", "left").drop("TRACTID")
+    rows = aligned.drop(*flags).join(by_school, ENTITY, "left").join(features, [ENTITY, PERIOD], "left") \
+        .withColumns({"grades_served": grade_label("grades_served"), "school_type": F.upper(strip("school_type"))})
+    texts = [c for c in PANEL_COLUMNS if not c.startswith(("x_", "y_", PERIOD))]
+    columns = [ENTITY, PERIOD, *texts[1:], *[c for c in PANEL_COLUMNS if c.startswith(("y_", "x_"))],
+               "acs_end_year", "acs_carried", "TRACTID", "LAT", "LON", *TRACT_INCOME_COLUMNS, "x_tract_transit_length",
+               "x_tract_pop20", *flags, *[f"x_{c}" for c in indices]]
+    return write_result(quality.require_unique(rows.select(*columns), [ENTITY, PERIOD], "modelling table"),
+                        "modelling-panel", out)

@@ -25,6 +25,7 @@ from tessera.plans.enrichment import aligned_panel
 from tessera.plans.panel import school_panel
 from tessera.plans.stages import shared_stage
 from tessera.session import scratch_path
+from tessera.sources.model_files import read_models, write_models
 from tessera.sources.schema import ENTITY, PERIOD
 
 ALPHAS = [float(a) for a in np.logspace(-4, 0, 50)]
@@ -232,9 +233,56 @@ def models_from_records(records: DataFrame) -> DataFrame:
     return models.join(nested, "target")
 
 
-def fit_elastic_net_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Tuned elastic net per eligible outcome, with scaler, medians and ranked coefficients."""
-    return models_from_records(model_records(spark, folder))
+def fit_elastic_net_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Tuned elastic net per eligible outcome, with scaler, medians and ranked coefficients.
+
+    The models are also written as nested JSON to ``out``, by default a fresh folder in
+    the session's checkpoint folder.
+    """
+    models = models_from_records(model_records(spark, folder))
+    write_models(models, out or scratch_path(spark, f"models-{uuid.uuid4().hex}"))
+    return models
+
+
+def coefficient_path(spark: SparkSession, folder: str, highlighted: int = 10) -> DataFrame:
+    """Each outcome's coefficients in original units along the grid of penalties.
+
+    All rows with the outcome take part, at the mix of penalties that its tuned model
+    chose. The features with the largest coefficients at the smallest penalty are
+    highlighted.
+    """
+    ratios = {r["target"]: r["best_l1_ratio"] for r in
+              model_records(spark, folder).filter("rec = 'model'").select("target", "best_l1_ratio").collect()}
+    panel = aligned_panel(spark, folder)
+    features = model_features(panel)
+    rows = target_long(panel, sorted(ratios), [ENTITY, PERIOD, *features])
+    arr = F.array(*[F.col(f).cast("double") for f in features])
+    medians = exact_percentiles(rows.select("target", F.posexplode(arr).alias("j", "v")), "v", [0.5], ["target", "j"])
+    moments = linear.moment_sums(*_augmented(rows, features))
+    p = len(features)
+
+    def trace(key, mom: pd.DataFrame, med: pd.DataFrame) -> pd.DataFrame:
+        ratio, alphas, fill = ratios[key[0]], np.array(ALPHAS), np.full(p, np.nan)
+        fill[med.j.to_numpy(dtype=int)] = med.value.to_numpy(dtype=float)
+        problem = linear.standardized_problem(linear.as_matrix(mom.m.iloc[0], 2 * p + 2), linear.imputation_map(p, fill), 2 * p + 1)
+        scale, gram, cross = problem[1], problem[3], problem[4]
+        # In standardised units a feature's penalty shrinks with its scale.
+        beta = linear.elastic_net_cd(gram[None], cross[None], np.outer(alphas * ratio, 1 / scale),
+                                     np.outer(alphas * (1 - ratio), 1 / scale ** 2))[0] / scale
+        top = sorted(range(p), key=lambda j: (-abs(beta[0, j]), features[j]))[:highlighted]
+        return pd.DataFrame({
+            "target": key[0], "feature": np.repeat(features, len(alphas)), "step": np.tile(np.arange(len(alphas)), p),
+            "alpha": np.tile(alphas, p), "l1_ratio": ratio, "coefficient": beta.T.ravel(),
+            "highlighted": np.repeat(np.isin(np.arange(p), top), len(alphas))})
+
+    return moments.groupBy("target").cogroup(medians.groupBy("target")).applyInPandas(
+        trace, "target string, feature string, step int, alpha double, l1_ratio double, coefficient double, "
+               "highlighted boolean")
+
+
+def _augmented(rows: DataFrame, features: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+    aug, cols = linear.augmented_columns(rows, features)
+    return aug, ["target"], cols
 
 
 def coefficient_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,10 +375,8 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_file_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the fitted models as nested JSON and read them back with their schema."""
-    from tessera.sources.model_files import read_models, write_models
-    models = fit_elastic_net_models(spark, folder)
     path = path or scratch_path(spark, f"models-{uuid.uuid4().hex}")
-    write_models(models, path)
+    fit_elastic_net_models(spark, folder, path)
     back = read_models(spark, path)
     return back.select("target", "best_alpha", "best_l1_ratio", "coefficients")
 

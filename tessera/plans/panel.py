@@ -13,8 +13,10 @@ from tessera.functions.grades import compact_grades, grade_label
 from tessera.functions.numeric import to_number
 from tessera.functions.text import format_code, strip, undash
 from tessera.operators import cleaning, quality
+from tessera.operators.ranking import exact_percentiles
 from tessera.sources import text_reports, workbooks
-from tessera.sources.schema import (ENTITY, MEASURES, PANEL_COLUMNS, PANEL_TYPES, PCT_COLUMNS, PERIOD)
+from tessera.sources.outputs import write_result
+from tessera.sources.schema import (ENTITY, MEASURES, PANEL_COLUMNS, PANEL_TYPES, PCT_COLUMNS, PERIOD, TARGETS)
 from tessera.sources.tables import Tables
 from tessera.plans.stages import shared_stage
 
@@ -52,29 +54,26 @@ def school_panel(spark: SparkSession, folder: str, anchor: int = ANCHOR_YEAR) ->
         unchecked_panel(spark, folder, anchor), [ENTITY, PERIOD], "school panel"))
 
 
-def write_panel(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the panel ordered by school and year, partitioned by year; return the per-year report."""
-    panel = school_panel(spark, folder)
-    panel.repartitionByRange(ENTITY, PERIOD).sortWithinPartitions(ENTITY, PERIOD) \
-        .write.mode("overwrite").partitionBy(PERIOD).parquet(out)
-    return quality.panel_coverage(spark.read.parquet(out), ENTITY, PERIOD)
-
-
 # ---------------------------------------------------------------- registered jobs
 
-def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Workbook sheets (2018 onwards) to one typed row per school and year."""
-    return quality.require_unique(workbook_rows(spark, folder), [ENTITY, PERIOD], "workbook vintages")
+def ingest_workbooks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Workbook sheets (2018 onwards) to one typed row per school and year, written to ``out``."""
+    rows = quality.require_unique(workbook_rows(spark, folder), [ENTITY, PERIOD], "workbook vintages")
+    return write_result(rows, "workbook-rows", out)
 
 
-def ingest_text_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Headerless text files (2016-2017) to one typed row per school and year."""
-    return quality.require_unique(text_report_rows(spark, folder), [ENTITY, PERIOD], "text vintages")
+def ingest_text_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Headerless text files (2016-2017) to one typed row per school and year, written to ``out``."""
+    rows = quality.require_unique(text_report_rows(spark, folder), [ENTITY, PERIOD], "text vintages")
+    return write_result(rows, "text-report-rows", out)
 
 
-def build_school_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The checked school x year panel of the anchor-year cohort."""
-    return school_panel(spark, folder)
+def build_school_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The checked school x year panel of the anchor-year cohort, written to ``out``.
+
+    Rows and schools per year are reported by ``panel_coverage``.
+    """
+    return write_result(school_panel(spark, folder), "school-panel", out)
 
 
 def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,18 +105,17 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return dups.unionByName(sentinel)
 
 
-def panel_contract_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts of the panel's contracts, computed before its own uniqueness guard."""
-    panel = unchecked_panel(spark, folder)
-    pct = [c for c in PANEL_COLUMNS if c.startswith("x_pct_")]
-    return quality.contract_counts(panel, "panel", [ENTITY, PERIOD], PERIOD, PANEL_YEARS, pct)
-
+def panel_contract_checks(spark: SparkSession, folder: str, offenders: str | None = None) -> DataFrame:
+    """Violation counts of the panel's contracts, computed before its own uniqueness guard.
 
-def panel_contracts_strict(spark: SparkSession, folder: str, offenders_path: str) -> DataFrame:
-    """Strict mode: save offending rows and stop when any panel rule fails."""
+    With ``offenders``, a new folder, a failed rule stops the job after the offending rows
+    are saved there.
+    """
     panel = unchecked_panel(spark, folder)
-    report = panel_contract_checks(spark, folder)
-    quality.enforce_contracts(panel, report, offenders_path, [ENTITY, PERIOD], PERIOD, PANEL_YEARS)
+    pct = [c for c in PANEL_COLUMNS if c.startswith("x_pct_")]
+    report = quality.contract_counts(panel, "panel", [ENTITY, PERIOD], PERIOD, PANEL_YEARS, pct)
+    if offenders:
+        quality.enforce_contracts(panel, report, offenders, [ENTITY, PERIOD], PERIOD, PANEL_YEARS, pct)
     return report
 
 
@@ -150,6 +148,37 @@ def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.panel_coverage(school_panel(spark, folder), ENTITY, PERIOD)
 
 
+def measure_distribution_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, range and exact quartiles of every measure per year.
+
+    Years whose units or columns changed stand out. A measure without values keeps its row.
+    """
+    arr = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("value")) for c in MEASURES])
+    long = school_panel(spark, folder).select(PERIOD, F.inline(arr))
+    stats = long.groupBy(PERIOD, "variable").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_percentiles(long, "value", [0.25, 0.5, 0.75], [PERIOD, "variable"]) \
+        .groupBy(PERIOD, "variable").agg(*[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(name)
+                                           for p, name in ((0.25, "q25"), (0.5, "median"), (0.75, "q75"))])
+    return stats.join(quartiles, [PERIOD, "variable"], "left") \
+        .select(PERIOD, "variable", "n", "mean", "std", "min", "q25", "median", "q75", "max")
+
+
+def cohort_attrition(spark: SparkSession, folder: str, anchor: int = ANCHOR_YEAR) -> DataFrame:
+    """Schools that the cohort rule keeps and drops per year, with the mean outcomes of both sides."""
+    rows = stacked_vintages(spark, folder).select(ENTITY, F.col(PERIOD).cast("int").alias(PERIOD), *TARGETS)
+    cohort = rows.filter(F.col(PERIOD) == anchor).select(ENTITY).distinct().withColumn("_in", F.lit(True))
+    kept = F.coalesce(F.col("_in"), F.lit(False))
+    sides = rows.join(cohort, ENTITY, "left").groupBy(PERIOD).agg(
+        F.count_if(kept).alias("n_kept"), F.count_if(~kept).alias("n_dropped"),
+        *[F.avg(F.when(side, F.col(t).cast("double"))).alias(f"{name}_{t}")
+          for t in TARGETS for name, side in (("kept", kept), ("dropped", ~kept))])
+    arr = F.array(*[F.struct(F.lit(t).alias("outcome"), "n_kept", "n_dropped", F.col(f"kept_{t}").alias("mean_kept"),
+                             F.col(f"dropped_{t}").alias("mean_dropped")) for t in TARGETS])
+    return sides.select(PERIOD, F.inline(arr))
+
+
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
     """NULL share of every panel column and whether it survives the 0.5 threshold."""
     return quality.drop_sparse_report(school_panel(spark, folder), 0.5)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import geometry as geo
 from tessera.functions.text import fold, strip, tract_key
 from tessera.operators import spatial
+from tessera.sources.outputs import write_result
 from tessera.sources.tables import Tables
 
 HOME_STATE_NAME = "lakeland"
@@ -113,9 +114,9 @@ def income_years(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ registered jobs
 
-def load_food_access(spark: SparkSession, folder: str) -> DataFrame:
-    """Home-state food-access flags per tract."""
-    return food_access_dimension(spark, folder)
+def load_food_access(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Home-state food-access flags per tract, written to ``out``."""
+    return write_result(food_access_dimension(spark, folder), "food-access", out)
 
 
 def load_tract_income(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import segregation as seg
 from tessera.plans.panel import school_panel
+from tessera.sources.outputs import write_result
 from tessera.sources.schema import ENTITY, PCT_COLUMNS, PERIOD
 
 TOTAL = "x_enrollment"
@@ -32,10 +33,10 @@ def _units(spark: SparkSession, folder: str) -> DataFrame:
     return school_units(school_panel(spark, folder))
 
 
-def dissimilarity_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly dissimilarity index per group pair, with the number of schools used."""
-    out = seg.dissimilarity_index(_units(spark, folder), DISSIMILARITY_PAIRS, [PERIOD])
-    return out.select(PERIOD, "pair", "d", F.col("n_units").cast("long"))
+def dissimilarity_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Yearly dissimilarity index per group pair, with the number of schools used, written to ``out``."""
+    index = seg.dissimilarity_index(_units(spark, folder), DISSIMILARITY_PAIRS, [PERIOD])
+    return write_result(index.select(PERIOD, "pair", "d", F.col("n_units").cast("long")), "dissimilarity", out)
 
 
 def dissimilarity_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,34 @@ def exposure_indices(spark: SparkSession, folder: str) -> DataFrame:
 def complete_case_group_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded yearly group totals over schools reporting every percentage."""
     return seg.complete_case_totals(school_panel(spark, folder), [PERIOD], TOTAL, GROUP_PCT)
+
+
+#: Exposure columns of the wide table: name -> (group, group it is exposed to).
+EXPOSURES = {"exp_black_white": ("black", "white"), "exp_white_black": ("white", "black"),
+             "exp_black_hisp": ("black", "hispanic"), "exp_hisp_white": ("hispanic", "white")}
+
+
+def segregation_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per school-year with enrolment: counts, shares, representation and the year's indices."""
+    panel = school_panel(spark, folder)
+    units = school_units(panel).join(panel.select(ENTITY, PERIOD, "school_name"), [ENTITY, PERIOD])
+    count = {g: F.col(f"n_{g}") for g in EXPOSURE_GROUPS}
+    rows = seg.attach_totals(units, [PERIOD], {"county_enrollment": F.col(TOTAL)} | {f"_{g}": c for g, c in count.items()})
+    dissimilarity = seg.dissimilarity_index(units, DISSIMILARITY_PAIRS, [PERIOD]).groupBy(PERIOD).agg(
+        *[F.max(F.when(F.col("pair") == pair, F.col("d"))).alias(f"d_{pair}") for pair, _, _ in DISSIMILARITY_PAIRS])
+    exposure = seg.exposure_index(units, [], [PERIOD], TOTAL, _count_groups(EXPOSURE_GROUPS)).groupBy(PERIOD).agg(
+        *[F.max(F.when((F.col("group_a") == a) & (F.col("group_b") == b), F.col("exposure"))).alias(name)
+          for name, (a, b) in EXPOSURES.items()])
+    share = {g: F.try_divide(c.cast("double"), F.col(TOTAL)) for g, c in count.items()}
+    county = {g: F.try_divide(F.col(f"_{g}").cast("double"), F.col("county_enrollment")) for g in count}
+    return rows.join(F.broadcast(dissimilarity), PERIOD, "left").join(F.broadcast(exposure), PERIOD, "left").select(
+        ENTITY, PERIOD, "school_name", TOTAL, "county_enrollment", *[f"n_{g}" for g in count],
+        *[F.coalesce(f"_{g}", F.lit(0)).alias(f"county_n_{g}") for g in count],
+        *[share[g].alias(f"pct_{g}_school") for g in count], *[county[g].alias(f"pct_{g}_county") for g in count],
+        *[F.try_divide(share[g], county[g]).alias(f"rr_{g}") for g in count],
+        *[f"d_{pair}" for pair, _, _ in DISSIMILARITY_PAIRS], *EXPOSURES)
+
+
+def segregation_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The wide segregation table per school and year, written to ``out``."""
+    return write_result(segregation_table(spark, folder), "segregation", out)

@@ -14,7 +14,7 @@ MODEL_SCHEMA = (
 
 def write_models(models: DataFrame, path: str) -> None:
     """Write one JSON record per target (maps and the ranked coefficient list nested)."""
-    models.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    models.coalesce(1).write.option("ignoreNullFields", "false").json(path)
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:

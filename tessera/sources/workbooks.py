@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tessera.functions.grades import compact_grades
 from tessera.functions.numeric import to_number
 from tessera.functions.text import fold, strip, undash
-from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.schema import MEASURES, PANEL_COLUMNS, TEXT_COLUMNS
 
 # Canonical field -> case-folded header substrings of the general sheet.
@@ -181,7 +180,7 @@ def is_leaf_row():
 
 def sheet_cells(rows: DataFrame, headers: DataFrame, role: str) -> DataFrame:
     """Rows of the chosen sheets of one role, joined to their column map."""
-    cmap = broadcast_if_small(column_map(headers).filter(F.col("role") == role))
+    cmap = column_map(headers).filter(F.col("role") == role)
     return rows.join(cmap, ["source_file", "sheet"], "inner")
 
 
