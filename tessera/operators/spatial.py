@@ -208,22 +208,50 @@ def lines_touching_polygons(lines: DataFrame, line_id: str, polygons: DataFrame,
     return crossing.unionByName(inside).distinct()
 
 
+def _edge_sides(geom: Column) -> Column:
+    """For polygons of one ring the lines a x + b y + c = 0 of their edges, positive inside; else NULL.
+
+    A point on the inner side of every edge is inside the polygon, convex or not.
+    """
+    parts = geo.close_rings(geom)["parts"]
+    ring = parts[0][0]
+    turn = F.signum(geo.ring_signed_area(ring))
+
+    def side(i):
+        here, there = ring[i], ring[i + 1]
+        a, b = (here["y"] - there["y"]) * turn, (there["x"] - here["x"]) * turn
+        return F.struct(a.alias("a"), b.alias("b"), (-a * here["x"] - b * here["y"]).alias("c"))
+
+    return F.when((F.size(parts) == 1) & (F.size(parts[0]) == 1) & (F.size(ring) > 3) & (turn != 0),
+                  F.transform(F.sequence(F.lit(0), F.size(ring) - 2), side))
+
+
 def overlay_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str, geom: str = "geom",
                   cell: float | None = None) -> DataFrame:
     """Intersecting polygon pairs with the area they share: (left_id, right_id, piece_area, touches_only).
 
-    Pairs whose closed regions only touch are kept with area 0. Holes are outside.
+    Pairs whose closed regions only touch are kept with area 0. Holes are outside. A left
+    polygon whose box lies within the right one shares its whole area; edges are only
+    compared for the other pairs.
     """
     lp = with_bounds(left.filter(F.col(geom).isNotNull()), geom)
     rp = with_bounds(right.filter(F.col(geom).isNotNull()), geom)
     cell = cell or choose_cell_size(lp, geom)
-    cand = candidate_pairs(lp, rp, left_id, right_id, cell)
+    scale = F.lit(cell) * F.lit(cell) * F.lit(EPS)
+    boxes = lp.select(left_id, "min_x", "min_y", "max_x", "max_y", geo.area(F.col(geom)).alias("_own"))
+    within = F.forall("_sides", lambda e: e["a"] * F.when(e["a"] > 0, F.col("min_x")).otherwise(F.col("max_x"))
+                      + e["b"] * F.when(e["b"] > 0, F.col("min_y")).otherwise(F.col("max_y")) + e["c"] >= 0)
+    cand = candidate_pairs(lp, rp, left_id, right_id, cell).join(boxes, left_id) \
+        .join(rp.select(right_id, _edge_sides(F.col(geom)).alias("_sides")), right_id) \
+        .select(left_id, right_id, "base_y", F.when(F.coalesce(within, F.lit(False)) & (F.col("_own") > scale),
+                                                    F.col("_own")).alias("_whole"))
     le = explode_strips(polygon_edges(lp, left_id, geom), cell).select(
-        left_id, "strip", *[F.col(c).alias("a" + c) for c in ("x1", "y1", "x2", "y2", "sigma")])
+        F.col(left_id).alias("_l"), F.col("strip"), *[F.col(c).alias("a" + c) for c in ("x1", "y1", "x2", "y2", "sigma")])
     re = explode_strips(polygon_edges(rp, right_id, geom), cell).select(
-        right_id, "strip", *[F.col(c).alias("b" + c) for c in ("x1", "y1", "x2", "y2", "sigma")])
-    j = cand.join(le, left_id).join(re, [right_id, "strip"])
-    x0, b = F.col("ov_min_x"), F.col("base_y")
+        F.col(right_id).alias("_r"), F.col("strip").alias("_s"), *[F.col(c).alias("b" + c) for c in ("x1", "y1", "x2", "y2", "sigma")])
+    j = cand.join(le, (F.col(left_id) == F.col("_l")) & F.col("_whole").isNull(), "left") \
+        .join(re, (F.col(right_id) == F.col("_r")) & (F.col("strip") == F.col("_s")), "left")
+    b = F.col("base_y")
     s = F.lit(cell)
     xa = F.greatest(F.least("ax1", "ax2"), F.least("bx1", "bx2"), F.col("strip") * s)
     xb = F.least(F.greatest("ax1", "ax2"), F.greatest("bx1", "bx2"), (F.col("strip") + 1) * s)
@@ -245,11 +273,10 @@ def overlay_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str
                 .when(da < 0, cross_a_low).otherwise(cross_b_low))
     valid = (F.col("asigma") != 0) & (F.col("bsigma") != 0) & (xb > xa)
     term = F.when(valid, F.col("asigma") * F.col("bsigma") * integral).otherwise(F.lit(0.0))
-    _ = x0
     hit = segments_intersect(F.col("ax1"), F.col("ay1"), F.col("ax2"), F.col("ay2"),
                              F.col("bx1"), F.col("by1"), F.col("bx2"), F.col("by2"))
-    agg = j.groupBy(left_id, right_id).agg(F.sum(term).alias("_area"), F.max(hit.cast("int")).alias("_hit"))
-    scale = F.lit(cell) * F.lit(cell) * F.lit(EPS)
+    agg = j.groupBy(left_id, right_id).agg(
+        F.coalesce(F.max("_whole"), F.sum(term)).alias("_area"), F.max(hit.cast("int")).alias("_hit"))
     area = F.when(F.abs(F.col("_area")) <= scale, F.lit(0.0)).otherwise(F.col("_area"))
     out = agg.select(left_id, right_id, area.alias("piece_area"), F.col("_hit"))
     return out.filter((F.col("piece_area") > 0) | (F.col("_hit") == 1)).select(

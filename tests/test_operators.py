@@ -141,14 +141,13 @@ def test_mercator_round_trip(spark):
         assert math.isclose(r["lat2"], r["lat"], abs_tol=1e-9)
 
 
-def test_exact_percentiles_bucketed_path_matches_numpy(spark, monkeypatch):
-    from tessera.operators import ranking
-    monkeypatch.setattr(ranking, "MAX_DISTINCT_IN_BUFFER", 0)
-    rnd = np.random.default_rng(5)
-    vals = np.round(rnd.normal(size=700), 2)
-    df = spark.createDataFrame([(int(i % 2), float(v)) for i, v in enumerate(vals)], "g int, v double")
-    got = {(r["g"], r["prob"]): r["value"] for r in ranking.exact_percentiles(df, "v", [0.1, 0.5, 0.9], ["g"]).collect()}
-    for g in range(2):
-        sub = vals[np.arange(len(vals)) % 2 == g]
-        for p in (0.1, 0.5, 0.9):
-            assert math.isclose(got[(g, p)], float(np.quantile(sub, p)), rel_tol=1e-12, abs_tol=1e-12)
+def test_exact_percentiles_without_groups_and_with_weights(spark):
+    values = np.random.default_rng(5).integers(0, 400, 900).astype(float)
+    df = spark.createDataFrame([(float(v), 1 + i % 3) for i, v in enumerate(values)] + [(None, 5), (7.0, 0)],
+                               "v double, w int").repartition(7)
+    repeated = np.repeat(values, 1 + np.arange(len(values)) % 3)
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    for r in exact_percentiles(df, "v", probs, weight="w").collect():
+        assert r["n"] == len(repeated)
+        assert math.isclose(r["value"], float(np.quantile(repeated, r["prob"])), rel_tol=1e-12, abs_tol=1e-12)
+    assert exact_percentiles(df.filter("v < 0"), "v", probs).count() == 0
