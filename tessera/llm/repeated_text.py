@@ -11,6 +11,7 @@ all suffixes of a corpus is out of reach, so the work is narrowed without losing
    168 bytes around it, all its windows are repeats, except at the first occurrence.
 3. The remaining anchors stand at the edges of repeats. Their surroundings are brought
    together by anchor, and the windows in them are sorted to find the first of each kind.
+   Windows of very common anchors are grouped one by one, which no single task has to hold.
 
 Windows are compared by 64-bit fingerprints of their bytes.
 """
@@ -36,6 +37,8 @@ _AROUND = _REACH + LENGTH
 _OFFSETS = (-68, -36, -4, 28, 60, 68)
 #: Edge anchors whose windows are sorted at a time; anchors of one kind stay together.
 _SORTED_ROWS = 10_000
+#: Anchors with more different surroundings than this are compared window by window instead.
+COMMON_ANCHOR = 50_000
 
 _RANDOM = np.random.default_rng(11).integers(1, 2 ** 63, 256, np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -108,26 +111,32 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                pa.array(at - low), around], names=["doc_id", "at", "gram", "before", "around"])
 
 
-def _repeats(rows: pa.Table) -> pa.RecordBatch:
-    """Stretches of windows around edge anchors that occur earlier among the same anchors."""
-    doc, at, before = (rows.column(name).to_numpy() for name in ("doc_id", "at", "before"))
-    around = rows.column("around").combine_chunks()
+def _windows(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows around edge anchors: row, start in the document, and fingerprint."""
+    at, before = (rows.column(name).to_numpy() for name in ("at", "before"))
+    around = rows.column("around")
+    around = around.combine_chunks() if isinstance(around, pa.ChunkedArray) else around
     offsets = np.frombuffer(around.buffers()[1], np.int32)[around.offset:around.offset + len(around) + 1].astype(np.int64)
     data = np.frombuffer(around.buffers()[2], np.uint8)
     behind = np.diff(offsets) - before
     column = np.arange(_AROUND) - _REACH
     inside = (column >= -before[:, None]) & (column < behind[:, None])
-    filled = np.zeros((len(rows), _AROUND), np.uint8)
+    filled = np.zeros((len(at), _AROUND), np.uint8)
     filled[inside] = data[offsets[0]:offsets[-1]]
-    sums = np.zeros((_AROUND + 1, len(rows)), np.uint64)
+    sums = np.zeros((_AROUND + 1, len(at)), np.uint64)
     for k in range(_AROUND):
         sums[k + 1] = sums[k] * _BASE + _RANDOM[filled[:, k]]
     power = np.uint64(pow(int(_BASE), LENGTH, 1 << 64))
     prints = (sums[LENGTH:] - sums[:_REACH + 1] * power).T
     offset = _REACH - np.arange(_REACH + 1)
     row, window = np.nonzero((offset <= before[:, None]) & (LENGTH - offset <= behind[:, None]))
-    prints = tokens.mix(prints[row, window])
-    start = at[row] - offset[window]
+    return row, at[row] - offset[window], tokens.mix(prints[row, window])
+
+
+def _repeats(rows: pa.Table) -> pa.RecordBatch:
+    """Stretches of windows around edge anchors that occur earlier among the same anchors."""
+    doc = rows.column("doc_id").to_numpy()
+    row, start, prints = _windows(rows)
     _, number = np.unique(doc, return_inverse=True)
     when = number[row] << 40 | start
     order = np.argsort(prints)
@@ -145,6 +154,15 @@ def _repeats(rows: pa.Table) -> pa.RecordBatch:
                            names=["doc_id", "first", "end"])
 
 
+def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _SORTED_ROWS):
+            rows = batch.slice(at, _SORTED_ROWS)
+            row, start, prints = _windows(rows)
+            yield pa.record_batch([rows.column("doc_id").take(pa.array(row)), pa.array(start),
+                                   pa.array(prints.view(np.int64))], names=["doc_id", "first", "print"])
+
+
 def _sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Handle rows sorted by gram in pieces that never part one gram."""
     waiting: list[pa.RecordBatch] = []
@@ -190,6 +208,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _edge_texts(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per edge anchor (doc_id, at, gram) with the text around it."""
+    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("edges"))
+    return texts.join(edges.hint("merge"), "doc_id").mapInArrow(
+        _surroundings, "doc_id long, at long, gram long, before long, around binary")
+
+
+def _common_repeats(texts: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Windows around common anchors that are not the first of their kind."""
+    windows = scratch.save(_edge_texts(texts, edges).mapInArrow(
+        _list_windows, "doc_id long, first long, print long"), "windows")
+    place = F.struct("doc_id", "first")
+    earliest = windows.groupBy("print").agg(F.min(place).alias("earliest"))
+    return windows.join(earliest, "print").where(place > F.col("earliest")) \
+        .select("doc_id", "first", (F.col("first") + LENGTH).alias("end"))
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Cut every 100-byte string that occurs earlier out of the documents.
 
@@ -207,11 +242,14 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         "first": F.rank().over(same) == 1,
         "differs": F.min("around").over(kind) != F.max("around").over(kind)}).where("not first or differs")
     found = scratch.save(found.select("doc_id", "at", "gram", "first"), "anchors")
-    edges = found.where("first").groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("edges"))
-    around = texts.join(edges.hint("merge"), "doc_id").mapInArrow(
-        _surroundings, "doc_id long, at long, gram long, before long, around binary")
-    repeats = scratch.save(around.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    edges = found.where("first")
+    common = scratch.save(edges.groupBy("gram").count().where(F.col("count") > COMMON_ANCHOR).select("gram"), "common")
+    any_common = not common.isEmpty()
+    rare = edges.join(common, "gram", "left_anti") if any_common else edges
+    repeats = scratch.save(_edge_texts(texts, rare).repartition("gram").sortWithinPartitions("gram").mapInArrow(
         _sort_windows, "doc_id long, first long, end long"), "repeats")
+    if any_common:
+        repeats = repeats.union(_common_repeats(texts, edges.join(common, "gram", "left_semi"), scratch))
     whole = found.where("not first").select(
         "doc_id", (F.col("at") - _REACH).alias("first"), (F.col("at") + LENGTH).alias("end"))
     spans = repeats.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))

@@ -25,9 +25,10 @@ def brute_force(rows):
     return result
 
 
-@pytest.mark.parametrize("sorted_rows", [10_000, 3])
-def test_equals_brute_force(spark, monkeypatch, sorted_rows):
+@pytest.mark.parametrize("sorted_rows,common", [(10_000, 50_000), (3, 4)])
+def test_equals_brute_force(spark, monkeypatch, sorted_rows, common):
     monkeypatch.setattr(rt, "_SORTED_ROWS", sorted_rows)
+    monkeypatch.setattr(rt, "COMMON_ANCHOR", common)
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdeé ", k=rng.randint(1, 9)))
     passages = ["".join(word() for _ in range(rng.randint(15, 60))) for _ in range(8)]
