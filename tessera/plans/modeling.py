@@ -612,7 +612,8 @@ def lasso_cv(spark: SparkSession, folder: str, n_alphas: int = 100, eps: float =
     features = model_features(panel)
     targets = eligible_target_names(spark, folder)
     d = target_long(panel, targets, [ENTITY, PERIOD, *features])
-    ranked = group_rank(d, ["target"], [F.col(ENTITY), F.col(PERIOD)], name="_r")
+    ranks = group_rank(d.select("target", ENTITY, PERIOD), ["target"], [F.col(ENTITY), F.col(PERIOD)], name="_r")
+    ranked = d.join(ranks, ["target", ENTITY, PERIOD])
     ranked = ranked.withColumn("fold", contiguous_fold_of(F.col("_r"), F.col("_gn"), FOLDS))
     rows = []
     for t in targets:

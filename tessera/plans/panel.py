@@ -34,8 +34,12 @@ def text_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stacked_vintages(spark: SparkSession, folder: str) -> DataFrame:
-    """All vintages stacked by column name, before the cohort filter."""
-    return cleaning.stack_vintages([text_report_rows(spark, folder), workbook_rows(spark, folder)])
+    """All vintages stacked by column name, before the cohort filter.
+
+    Persisted once per session and folder: the cohort is looked up in the same rows.
+    """
+    return shared_stage(spark, folder, "stacked_vintages", lambda: cleaning.stack_vintages(
+        [text_report_rows(spark, folder), workbook_rows(spark, folder)]))
 
 
 def unchecked_panel(spark: SparkSession, folder: str, anchor: int = ANCHOR_YEAR) -> DataFrame:

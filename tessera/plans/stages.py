@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 _STAGES: dict[tuple, DataFrame] = {}
 
 
+def _last_change(spark: SparkSession, folder: str) -> int:
+    """Time of the latest change to a table in the folder, so that new data gets new stages."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return max((s.getModificationTime() for s in store.listStatus(path)), default=0)
+
+
 def shared_stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the session's persisted ``name`` stage for ``folder``, building it on first use."""
-    key = (id(spark), spark.sparkContext.applicationId, folder, name)
+    key = (id(spark), spark.sparkContext.applicationId, folder, _last_change(spark, folder), name)
     df = _STAGES.get(key)
     if df is None:
         df = build().persist(StorageLevel.MEMORY_AND_DISK)
