@@ -20,15 +20,20 @@ ROUNDS = 8
 
 #: What may be personal, each kind as a regular expression.
 SECRET_LABEL = r"""(?i:token|secret|password|api_key|apikey) {0,2}[=:] {0,2}["']"""
-SECRET = rf"""(?<={SECRET_LABEL})[^"'\s]{{6,200}}"""
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+SECRET = SECRET_LABEL + r"""[^"'\s]{6,200}"""
+_NAME = r"[A-Za-z0-9\u00C0-\uFFFF._%+-]"
+EMAIL = rf"(?<!{_NAME}){_NAME}{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([/.])\d{2}\2\d{4})(?!\d)"
 PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 FOREIGN_PHONE = r"(?<![\d+])\+\d{2}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
 SOCIAL_SECURITY = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
-PERSONAL = "|".join((SECRET, EMAIL, ADDRESS, DATE, PHONE, FOREIGN_PHONE, SOCIAL_SECURITY, CARD))
+_NUMBERS = "|".join((ADDRESS, DATE, PHONE, FOREIGN_PHONE, SOCIAL_SECURITY, CARD))
+#: All kinds together; what begins like a number is only tried where a number can begin.
+PERSONAL = f"(?=[0-9+(])(?:{_NUMBERS})|(?=[TtSsPpAa]){SECRET}|{EMAIL}"
+#: Signs without which a text holds none of these.
+HINT = "[0-9@\"']"
 
 #: Leading digits of card issuers.
 ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[0-9]|6[0245])"
@@ -174,12 +179,14 @@ def _date(found: Column, digits: Column, key: str) -> Column:
     return F.coalesce(*[F.when(found.contains(sign), moved(pattern)) for sign, pattern in DATE_FORMATS])
 
 
-def _pseudonym(found: Column, before: Column, key: str) -> Column:
+def _pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match; null if it fails validation."""
     digits = F.regexp_replace(found, "[^0-9]", "")
+    label = F.regexp_extract(found, f"^(?:{SECRET_LABEL})", 0)
     kinds = ((ADDRESS, _address), (DATE, _date), (SOCIAL_SECURITY, _social_security), (PHONE, _phone),
              (FOREIGN_PHONE, _foreign_phone), (CARD, _card))
-    result = F.when(before.rlike(SECRET_LABEL + "$"), permute_text(found, key, "secret")) \
+    result = F.when(label != "", F.concat(label, permute_text(
+        found.substr(F.length(label) + 1, F.length(found)), key, "secret"))) \
         .when(found.contains("@"), F.concat(permute_text(F.substring_index(found, "@", 1), key, "name"),
                                             F.lit("@"), F.substring_index(found, "@", -1)))
     for pattern, change in kinds:
@@ -189,10 +196,13 @@ def _pseudonym(found: Column, before: Column, key: str) -> Column:
 
 def pseudonymised(text: Column, key: str) -> Column:
     """A text with all personal data replaced; the parts between stay as they are."""
-    changed = F.zip_with(
-        F.split(text, PERSONAL, -1), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)),
-        lambda part, found: F.concat(part, F.coalesce(_pseudonym(found, part, key), found, F.lit(""))))
-    return F.when(text.rlike(PERSONAL), F.array_join(changed, "")).otherwise(text)
+    def replace(found: Column) -> Column:
+        changed = F.zip_with(F.split(text, PERSONAL, -1), found, lambda part, one: F.concat(
+            part, F.coalesce(_pseudonym(one, key), one, F.lit(""))))
+        return F.when(F.size(found) > 0, F.array_join(changed, "")).otherwise(text)
+
+    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
+    return F.when(text.rlike(HINT), F.transform(F.array(found), replace)[0]).otherwise(text)
 
 
 def with_pseudonyms(documents: DataFrame, key: str) -> DataFrame:
