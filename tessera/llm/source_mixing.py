@@ -82,13 +82,16 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES,
                     seed: int = SEED) -> DataFrame:
-    """The mix itself: every document as many times as the plan takes it, with all its columns."""
-    def numbered(df: DataFrame, size: Column) -> DataFrame:
-        """Tell rows of one doc_id apart, so that repeated rows keep their own copies."""
-        return df.withColumn("_row", F.row_number().over(W.partitionBy("doc_id").orderBy("source", size)))
-
-    plan = numbered(mixing_plan(documents, weights, most, seed), F.col("size")).where("copies > 0") \
-        .select(F.col("doc_id").alias("_doc"), F.col("_row").alias("_of"), F.col("copies").alias("_copies"))
-    rows = numbered(documents, word_count("text"))
-    return rows.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_row") == F.col("_of"))) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
+    """The mix itself: every document as many times as the plan takes it, with all its columns.
+
+    Rows that share a doc_id are told apart by source and size and keep their own copies.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    plan = mixing_plan(documents, weights, most, seed).groupBy(key.alias("_key")) \
+        .agg(F.sort_array(F.collect_list(F.struct("source", "size", "copies"))).alias("_plan"))
+    row = F.row_number().over(W.partitionBy("_key").orderBy("source", word_count("text")))
+    # The texts are shuffled once, by the key that numbers them and joins the plan.
+    rows = documents.withColumn("_key", key).withColumn("_row", row).join(plan.hint("merge"), "_key")
+    copies = F.element_at("_plan", F.col("_row"))["copies"]
+    return rows.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))) \
+        .select(documents.columns)
