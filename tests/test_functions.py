@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tessera.functions.grades import compact_grades, grade_label
 from tessera.functions.numeric import to_number
