@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import scratch_path, ship_package
 
@@ -28,6 +29,10 @@ class Scratch:
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def numbered(self, df: DataFrame, name: str) -> DataFrame:
+        """Save a table with a column _row that tells all rows apart, whatever they hold."""
+        return self.save(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
     def result(self, df: DataFrame) -> DataFrame:
         """Save what the operator returns, then remove its intermediate tables."""
         path = self._write(df, "result")

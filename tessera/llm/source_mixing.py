@@ -84,14 +84,11 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     seed: int = SEED) -> DataFrame:
     """The mix itself: every document as many times as the plan takes it, with all its columns.
 
-    Rows that share a doc_id are told apart by source and size and keep their own copies.
+    Every row keeps its own copies, also where doc_id is null or repeated.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    plan = mixing_plan(documents, weights, most, seed).groupBy(key.alias("_key")) \
-        .agg(F.sort_array(F.collect_list(F.struct("source", "size", "copies"))).alias("_plan"))
-    row = F.row_number().over(W.partitionBy("_key").orderBy("source", word_count("text")))
-    # The texts are shuffled once, by the key that numbers them and joins the plan.
-    rows = documents.withColumn("_key", key).withColumn("_row", row).join(plan.hint("merge"), "_key")
-    copies = F.element_at("_plan", F.col("_row"))["copies"]
-    return rows.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))) \
-        .select(documents.columns)
+    rows = Scratch(documents.sparkSession).numbered(documents, "rows")
+    own = F.struct("doc_id", F.xxhash64("text").alias("digest"), "_row")
+    plan = mixing_plan(rows.select(own.alias("doc_id"), "source", "text"), weights, most, seed) \
+        .where("copies > 0").select("doc_id._row", "copies")
+    return rows.join(plan.hint("merge"), "_row") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(documents.columns)

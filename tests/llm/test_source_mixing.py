@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import source_mixing as sm
 
@@ -53,6 +54,20 @@ def test_targets_and_copies(spark):
     assert mixed.count() == sum(r.copies for r in plan)
 
 
+def test_documents_without_id_are_spread(spark):
+    docs = spark.createDataFrame([(None, "a", f"w{i} " * (i % 7)) for i in range(400)],
+                                 "doc_id long, source string, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        parts = sm.mixed_documents(docs).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in parts) == 400
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 200
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert sm.mixing_plan(docs).count() == 0
