@@ -21,9 +21,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    return docs.join(groups.where("doc_id = component_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Documents without doc_id take part like all others, and of copies that share a doc_id
+    one stays.
+    """
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -285,3 +285,23 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     on = [sketches[c] == first[c] for c in same]
     return scratch.result(sketches.join(first, on, "left").select(
         "doc_id", sketches.n_shingles, F.coalesce("component", "first_id", "doc_id").alias("component_id")))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    ``documents`` needs doc_id and text. Every row counts as a document of its own, so
+    doc_id may be null or repeated: rows without doc_id are compared like all others, and
+    of copies that share a doc_id one stays. The smallest doc_id of a group is kept, null
+    last. Texts without words are only copies of each other if they share their doc_id.
+    """
+    scratch = Scratch(documents.sparkSession)
+    rows = scratch.numbered(documents, "rows")
+    groups = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"), "_row")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = groups.join(rows.select("_row", "doc_id", order.alias("order")), "_row") \
+        .groupBy(F.when(~by_id, F.col("component_id")), F.when(by_id, F.col("doc_id"))) \
+        .agg(F.min("order").alias("first")).select("first._row")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(documents.columns)

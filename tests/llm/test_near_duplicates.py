@@ -55,6 +55,21 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert got == brute_force(rows)
 
 
+def test_one_document_of_each_group_stays(spark):
+    one, two, three = made_up_texts(5, 3, 1, 60, 0)
+    rows = [(7, one), (3, one + " end"), (None, one), (None, two), (None, two + " end"), (4, three), (4, three),
+            (4, "another text"), (None, None), (None, ""), (9, " "), (9, " ")]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, n_shingles string")
+    kept = nd.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    unnamed = [t for i, t in got if i is None]
+    assert len([t for t in unnamed if t and t.startswith(two)]) == 1
+    assert sorted(t or "" for t in unnamed if not t) == ["", ""] and len(unnamed) == 3
+    assert sorted(g for g in got if g[0] is not None) == sorted(
+        [(3, one + " end"), (4, three), (4, "another text"), (9, " ")])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_components(docs).count() == 0
