@@ -7,11 +7,14 @@ threshold are verified with exact inner products. While too few are found, all w
 widen (virtual rehashing), which only reads the newly covered ends of the sorted arrays.
 
 Inner products are turned into distances by one extra coordinate that brings all vectors
-to the same length. Vectors and queries meet in blocks of bounded size.
+to the same length. This only works well where it is small, so vectors of similar length
+share a block, and each block is scaled by its own longest vector. Blocks have bounded size.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +33,8 @@ WIDTH, GROWTH = 0.8, 1.15
 #: Windows widen until at least this share of a block, and this many vectors, are verified.
 VERIFIED_SHARE, VERIFIED_LEAST = 0.07, 200
 BLOCK_VECTORS, BLOCK_QUERIES = 16384, 4096
+#: The longest vector of a block is at most this many times as long as the shortest.
+LENGTHS = 1.05
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -40,8 +45,10 @@ def _matrix(table: pa.Table) -> np.ndarray:
 class _Lines:
     """Sorted projections of one block of vectors."""
 
-    def __init__(self, vectors: np.ndarray, longest: float, seed: int):
-        rest = 1 - np.einsum("ij,ij->i", vectors, vectors) / longest ** 2
+    def __init__(self, vectors: np.ndarray, seed: int):
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        longest = np.sqrt(squares.max())
+        rest = 1 - squares / longest ** 2
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
         placed = vectors @ (self.axes[:-1] / longest) + np.sqrt(np.maximum(rest, 0))[:, None] * self.axes[-1]
         placed = np.ascontiguousarray(placed.T, np.float32)
@@ -75,9 +82,9 @@ def _search(k: int, seed: int):
             ids, query_ids = vectors.column("id").to_numpy(), queries.column("id").to_numpy()
             x, q = _matrix(vectors), _matrix(queries)
             wanted = min(len(x), max(VERIFIED_LEAST, 4 * k, int(VERIFIED_SHARE * len(x))))
-            lines = _Lines(x, vectors.column("longest")[0].as_py(), seed)
+            lines = _Lines(x, seed) if wanted < len(x) else None
             for query_id, query in zip(query_ids, q):
-                near = lines.candidates(query, wanted)
+                near = lines.candidates(query, wanted) if lines else np.arange(len(x))
                 near = near[ids[near] != query_id]
                 scores = x[near] @ query
                 best = np.lexsort((ids[near], -scores))[:k]
@@ -96,7 +103,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")) \
         .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite) \
         .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).where("norm > 0") \
-        .withColumn("dim", F.size("vector"))
+        .withColumn("dim", F.size("vector")).withColumn("band", F.round(F.log("norm") / math.log(LENGTHS)))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
@@ -111,16 +118,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
     """
     scratch = Scratch(vectors.sparkSession)
     base, asked = scratch.save(_usable(vectors), "vectors"), scratch.save(_usable(queries), "queries")
-    sizes = base.groupBy("dim").agg(F.max("norm").alias("longest"), F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
+    sizes = base.groupBy("dim", F.col("band").alias("band")).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     chunks = asked.groupBy("dim").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("chunks"))
     shape = sizes.join(chunks, "dim")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    keys = ["dim", "block", "chunk"]
-    left = base.join(shape, "dim").select("dim", own("blocks").alias("block"), every("chunks").alias("chunk"),
-                                          "id", "vector", "longest")
-    right = asked.join(shape, "dim").select("dim", every("blocks").alias("block"), own("chunks").alias("chunk"),
-                                            "id", "vector")
+    keys = ["dim", "band", "block", "chunk"]
+    left = base.join(shape, ["dim", "band"]).select(
+        "dim", "band", own("blocks").alias("block"), every("chunks").alias("chunk"), "id", "vector")
+    right = asked.drop("band").join(shape, "dim").select(
+        "dim", "band", every("blocks").alias("block"), own("chunks").alias("chunk"), "id", "vector")
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)) \
         .applyInArrow(_search(k, seed), "query_id long, vec_id long, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -5,12 +5,22 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import nearest_neighbours as nn
 
 
-def test_recall_and_scores(spark, data_root):
+#: Factors that change the lengths of the vectors, all 1 in the table.
+LENGTHS = {"equal": "1", "one long": "if(vec_id = 3, 5, 1)", "uneven": "1 + pmod(hash(vec_id), 100) / 50"}
+
+
+@pytest.mark.parametrize("lengths", LENGTHS)
+def test_recall_and_scores(spark, data_root, lengths):
     table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet")).select("vec_id", "embedding")
+    if lengths != "equal":
+        factor = F.expr(LENGTHS[lengths]).cast("double")
+        table = table.select("vec_id", F.transform("embedding", lambda x: x * factor).alias("embedding"))
     rows = table.toPandas()
     x, ids = np.stack(rows.embedding).astype(float), rows.vec_id.to_numpy()
     found: dict = {}
@@ -26,7 +36,7 @@ def test_recall_and_scores(spark, data_root):
         place = {v: i for i, v in enumerate(ids.tolist())}
         assert all(abs(scores[place[v]] - s) < 1e-12 for v, s in got)
         hits += len(best & {v for v, _ in got})
-    assert hits / (20 * len(found)) >= 0.9
+    assert hits / (20 * len(found)) >= 0.9, hits / (20 * len(found))
 
 
 def test_odd_vectors(spark):
