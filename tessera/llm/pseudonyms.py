@@ -20,7 +20,7 @@ ROUNDS = 8
 
 #: What may be personal, each kind as a regular expression.
 SECRET_LABEL = r"""(?i:token|secret|password|api_key|apikey) {0,2}[=:] {0,2}["']"""
-SECRET = SECRET_LABEL + r"""[^"'\s]{6,200}"""
+SECRET = SECRET_LABEL + r"""[^"'\s]{6,}+"""
 _NAME = r"[A-Za-z0-9\u00C0-\uFFFF._%+-]"
 EMAIL = rf"(?<!{_NAME}){_NAME}{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"

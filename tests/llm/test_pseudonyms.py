@@ -38,6 +38,13 @@ def test_formats_and_validity(spark):
     assert got == replaced(spark, texts) != replaced(spark, texts, "other")
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    secret = "k3Yz" * 100  # made up for the test
+    new, = replaced(spark, [f'token = "{secret}" end'])
+    assert len(new) == len(secret) + 14 and new.endswith('" end')
+    assert not any(new[i:i + 12] in secret for i in range(9, 9 + len(secret) - 12))
+
+
 def test_other_texts_stay(spark):
     texts = [None, "", "plain words", "4111111111111112 has a wrong check digit", "9111111111111111", "256.1.1.1",
              "version 1.2.3", "2001-02-30", "12345", "a@b", "000-12-3456", "x" * 100_000, "1 2 3 " * 5000]
