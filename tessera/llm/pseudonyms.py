@@ -21,8 +21,10 @@ ROUNDS = 8
 #: What may be personal, each kind as a regular expression.
 SECRET_LABEL = r"""(?i:token|secret|password|api_key|apikey) {0,2}[=:] {0,2}["']"""
 SECRET = SECRET_LABEL + r"""[^"'\s]{6,}+"""
-_NAME = r"[A-Za-z0-9\u00C0-\uFFFF._%+-]"
-EMAIL = rf"(?<!{_NAME}){_NAME}{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Names are Latin words joined by single dots and dashes; other scripts and dot leaders are text before them.
+_NAME = r"[A-Za-z0-9\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0300-\u036F\u1E00-\u1EFF_%+]"
+EMAIL = (rf"(?<!{_NAME})(?<!{_NAME}[.-]){_NAME}++(?:[.-]{_NAME}++)*+[.-]*+"
+         r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([/.])\d{2}\2\d{4})(?!\d)"
 PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"

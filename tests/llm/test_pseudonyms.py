@@ -45,6 +45,15 @@ def test_long_secrets_are_replaced_whole(spark):
     assert not any(new[i:i + 12] in secret for i in range(9, 9 + len(secret) - 12))
 
 
+def test_addresses_behind_unbroken_text(spark):
+    address = "jo.doe19@mail5.example.com"  # made up for the test
+    before = ["", "\u8054\u7cfb\u3002", "\u6f22\u5b57\u304b\u306a" * 40, "Name" + "." * 90, "Name...", "-" * 80, "x" * 90 + " "]
+    got = replaced(spark, [b + address for b in before])
+    assert {new.removeprefix(b) for b, new in zip(before, got)} == {got[0]} and got[0] != address
+    long_name, = replaced(spark, ["ab1" * 40 + "@example.com"])
+    assert "ab1ab1" not in long_name
+
+
 def test_other_texts_stay(spark):
     texts = [None, "", "plain words", "4111111111111112 has a wrong check digit", "9111111111111111", "256.1.1.1",
              "version 1.2.3", "2001-02-30", "12345", "a@b", "000-12-3456", "x" * 100_000, "1 2 3 " * 5000]
