@@ -27,8 +27,12 @@ EMAIL = (rf"(?<!{_NAME})(?<!{_NAME}[.-]){_NAME}++(?:[.-]{_NAME}++)*+[.-]*+"
          r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([/.])\d{2}\2\d{4})(?!\d)"
-PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-FOREIGN_PHONE = r"(?<![\d+])\+\d{2}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+PHONE = (r"(?<![\d+])(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         r"|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)")
+#: Countries group digits in many ways; together they are 8 to 15.
+FOREIGN_PHONE = r"(?<![\d+])\+[2-9](?:(?: ?\(|\) ?|[ .-])?\d){7,14}(?!\d)"
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SOCIAL_SECURITY = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 _NUMBERS = "|".join((ADDRESS, DATE, PHONE, FOREIGN_PHONE, SOCIAL_SECURITY, CARD))
@@ -135,9 +139,10 @@ def _phone(found: Column, digits: Column, key: str) -> Column:
 
 
 def _foreign_phone(found: Column, digits: Column, key: str) -> Column:
-    """Keep the country code and permute the rest."""
-    rest = _permute_digits(digits.substr(F.lit(3), F.length(digits) - 2), key, "phone")
-    return _in_layout(found, F.concat(digits.substr(F.lit(1), F.lit(2)), rest))
+    """Keep the country code, and a zero in brackets after it, and permute the rest."""
+    size = F.length(F.regexp_extract(digits, COUNTRY, 0)) + found.contains("(0)").cast("int")
+    rest = _permute_digits(digits.substr(size + 1, F.length(digits) - size), key, "phone")
+    return _in_layout(found, F.concat(digits.substr(F.lit(1), size), rest))
 
 
 def _address(found: Column, digits: Column, key: str) -> Column:

@@ -54,6 +54,20 @@ def test_addresses_behind_unbroken_text(spark):
     assert "ab1ab1" not in long_name
 
 
+def test_phone_numbers_of_many_countries(spark):
+    numbers = ["+33 6 12 34 56 78", "+33 1 23 45 67 89", "+7 495 123-45-67", "+7 (495) 123-45-67", "+358 40 1234567",
+               "+44 (0)20 7946 0958", "+44 20 7946 0958", "+18305555433", "+1 830-555-5433"]  # made up for the test
+    got = replaced(spark, [f"Tel. {n}, or" for n in numbers])
+    for number, new in zip(numbers, got):
+        code = re.match(r"\+(?:358|33|44|7|1)(?: \(0\))?", number)[0]
+        assert number not in new and new.startswith(f"Tel. {code}"), new
+        assert re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", f"Tel. {number}, or")
+    digits = [re.sub("[^0-9]", "", new) for new in got]
+    assert digits[2] == digits[3] and digits[5] == "440" + digits[6][2:] and digits[7] == digits[8]
+    short_and_long = ["+33 12 34", "+4412345678901234568"]
+    assert replaced(spark, short_and_long) == short_and_long
+
+
 def test_other_texts_stay(spark):
     texts = [None, "", "plain words", "4111111111111112 has a wrong check digit", "9111111111111111", "256.1.1.1",
              "version 1.2.3", "2001-02-30", "12345", "a@b", "000-12-3456", "x" * 100_000, "1 2 3 " * 5000]
