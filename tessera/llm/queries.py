@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontamination, license_scan, near_duplicates, nearest_neighbours, pseudonyms, quality,
-                         repeated_text, source_mixing, url_filter, web_archive)
+from tessera.llm import (centroid_clusters, decontamination, license_scan, near_duplicates, nearest_neighbours,
+                         packing, pseudonyms, quality, repeated_text, source_mixing, url_filter, web_archive)
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -94,3 +94,20 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones."""
     return quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096, with a checksum of them."""
+    packed = packing.packed_documents(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every vector, with a digest of the centroid."""
+    assigned, clusters = centroid_clusters.centroid_clusters(read_table(spark, folder, "embeddings"))
+    total = clusters.agg(F.sum("inertia").alias("inertia"))
+    facts = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                            F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")).crossJoin(total)
+    return assigned.join(F.broadcast(facts), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -107,6 +107,33 @@ def words(texts: Texts, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(_hash_words(texts.data, starts, lengths), np.searchsorted(starts, texts.offsets))
 
 
+#: Punctuation that ends a stretch of letters and digits.
+MARKS = '!"(),-.:;?'
+_SPACE, _MARK, _PLAIN = 1, 2, 3
+_KIND = np.zeros(256, np.int8)
+_KIND[~NOT_SPACE] = _SPACE
+_KIND[[ord(c) for c in MARKS]] = _MARK
+_KIND[(_CODES < 0x80) & LETTERS] = _PLAIN
+
+
+def stretches(texts: Texts) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Starts, lengths and hashes of stretches that end at white space, or where an ASCII
+    letter or digit meets one of ``MARKS``."""
+    n = len(texts.data)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, np.int64), words(texts)
+    kind = _KIND[texts.data]
+    before, after = kind[:-1], kind[1:]
+    border = np.ones(n + 1, bool)
+    border[1:n] = (before == _SPACE) | (after == _SPACE) | (before + after == _MARK + _PLAIN)
+    border[texts.offsets] = True
+    starts = np.flatnonzero(border)
+    starts, lengths = starts[:-1], np.diff(starts)
+    solid = kind[starts] != _SPACE
+    starts, lengths = starts[solid], lengths[solid]
+    return starts, lengths, Words(_hash_words(texts.data, starts, lengths), np.searchsorted(starts, texts.offsets))
+
+
 def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     low = np.zeros(len(data) + 8, np.uint8)
     np.take(_LOWER, data, out=low[:len(data)])
