@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (centroid_clusters, decontamination, license_scan, near_duplicates, nearest_neighbours,
-                         packing, pseudonyms, quality, repeated_text, source_mixing, url_filter, web_archive)
+                         packing, pseudonyms, quality, ranked_search, repeated_text, source_mixing, url_filter,
+                         web_archive)
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -96,6 +97,11 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by rare words in common."""
+    return ranked_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096, with a checksum of them."""
     packed = packing.packed_documents(read_table(spark, folder, "documents"))
