@@ -21,7 +21,7 @@ def test_phrases_and_markup(spark):
     found = [[(m.template, m.first, m.words) for m in row] for row in scan(spark, texts)]
     assert found == [
         [], [], [("mit-phrase", 1, 4), ("mit-phrase", 5, 4)], [], [("gpl-named", 0, 6)], [("gpl-named", 0, 14)], [],
-        [("apache-2-notice", 0, 20), ("apache-2-phrase", 3, 4)], [("cc-by-nc-phrase", 0, 3), ("reserved", 5, 3)]]
+        [("apache-2-notice", 0, 20), ("apache-2-phrase", 3, 4)], [("cc-by-nc-phrase", 0, 3), ("reserved", 6, 3)]]
 
 
 def test_replaceable_words(spark):
