@@ -73,11 +73,11 @@ def ingest_text_reports(spark: SparkSession, folder: str, out: str | None = None
 
 
 def build_school_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The checked school x year panel of the anchor-year cohort, written to ``out``.
+    """The checked school x year panel of the anchor-year cohort, written to ``out`` by school and year.
 
     Rows and schools per year are reported by ``panel_coverage``.
     """
-    return write_result(school_panel(spark, folder), "school-panel", out)
+    return write_result(school_panel(spark, folder).orderBy(ENTITY, PERIOD), "school-panel", out)
 
 
 def header_mapping(spark: SparkSession, folder: str) -> DataFrame:

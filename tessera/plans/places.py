@@ -26,7 +26,10 @@ SELECT lpad(CAST(CAST(geoid AS BIGINT) AS VARCHAR), 11, '0') AS tract_id,
        CAST(year AS INTEGER) AS year,
        CASE WHEN median_hh_income >= 0 THEN median_hh_income END AS median_hh_income,
        total_n_hh, pov_share_under_1_00
-FROM (SELECT DISTINCT * FROM tract_income)
+FROM tract_income
+QUALIFY row_number() OVER (PARTITION BY geoid, year ORDER BY
+    CASE WHEN median_hh_income >= 0 THEN median_hh_income END NULLS LAST,
+    total_n_hh NULLS LAST, pov_share_under_1_00 NULLS LAST) = 1
 """
 
 FOOD_ACCESS_SQL = """
@@ -96,14 +99,18 @@ def food_access_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tract_income_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Tract income per survey year: negative income is NULL; repeated rows collapse to one."""
+    """Tract income per survey year: negative income is NULL; repeated rows collapse to one.
+
+    Of differing rows the one with the smallest values wins; a known value beats NULL.
+    """
     ti = Tables(spark, folder).tract_income
     tid = F.lpad(F.col("geoid").cast("long").cast("string"), TRACT_ID_DIGITS, "0")
     income = F.when(F.col("median_hh_income") >= 0, F.col("median_hh_income"))
     payload = F.struct(income.alias("median_hh_income"), F.col("total_n_hh").alias("total_n_hh"),
                        F.col("pov_share_under_1_00").alias("pov_share_under_1_00"))
+    order = F.struct(*[c for f in INCOME_COLUMNS for c in (F.col(f"_v.{f}").isNull().alias(f"no_{f}"), F.col(f"_v.{f}"))])
     per_key = ti.select(tid.alias("tract_id"), F.col("year").cast("int").alias("year"), payload.alias("_v")) \
-        .groupBy("tract_id", "year").agg(F.min("_v").alias("_v"))
+        .groupBy("tract_id", "year").agg(F.min_by("_v", order).alias("_v"))
     return per_key.select("tract_id", "year", "_v.*")
 
 

@@ -37,18 +37,19 @@ def folder(request, data_root):
 @pytest.mark.parametrize("job,sql", [
     (places.tract_key_normalization, places.TRACT_KEY_SQL),
     (places.mercator_points, places.MERCATOR_POINTS_SQL),
+    (places.load_tract_income, places.TRACT_INCOME_SQL),
+    (analysis.income_map_classes, analysis.INCOME_CLASSES_SQL),
 ])
 def test_jobs_equal_reference_sql(spark, folder, job, sql):
     got = job(spark, folder)
     cols = got.columns
     want = _duck(folder).execute(sql).df()
-    want_rows = [tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in row)
+    want_rows = [tuple(None if pd.isna(v) else v for v in row)
                  for row in want[cols].astype(object).itertuples(index=False)]
     assert _rows(got.collect(), cols) == _rows([dict(zip(cols, r)) for r in want_rows], cols)
 
 
 @pytest.mark.parametrize("job,sql,key", [
-    (places.load_tract_income, places.TRACT_INCOME_SQL, ["tract_id", "year"]),
     (places.load_food_access, places.FOOD_ACCESS_SQL, ["tract_id"]),
 ])
 def test_dimensions_equal_reference_sql_where_determined(spark, folder, job, sql, key):
@@ -71,22 +72,6 @@ def test_dimensions_equal_reference_sql_where_determined(spark, folder, job, sql
                     if c not in key else a == b
 
 
-def test_income_classes_equal_reference_sql(spark, data_root):
-    """Checked on years where no tract has two differing rows (their breaks are then determined)."""
-    folder = os.path.join(data_root, "sf0.001")
-    got = {(r["tract_id"], r["year"]): r["class"] for r in analysis.income_map_classes(spark, folder).collect()}
-    want = _duck(folder).execute(analysis.INCOME_CLASSES_SQL).df()
-    sizes = want.groupby(["tract_id", "year"]).size()
-    open_years = {y for (_, y), n in sizes.items() if n > 1}
-    checked = 0
-    for r in want.itertuples(index=False):
-        if r.year not in open_years:
-            w = None if pd.isna(r._2) else int(r._2)
-            assert got[(r.tract_id, r.year)] == w
-            checked += 1
-    assert checked > 0
-
-
 def test_panel_is_unique_and_enrichment_adds_no_rows(spark, folder):
     p = panel.build_school_panel(spark, folder)
     n = p.count()
