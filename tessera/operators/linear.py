@@ -173,17 +173,21 @@ def as_matrix(m, dim: int) -> np.ndarray:
     return np.asarray(m, dtype=float).reshape(dim, dim)
 
 
-def centered_fit(t: np.ndarray, l1: np.ndarray, l2: np.ndarray):
-    """Elastic net with a free intercept from raw moments of [1, z, y] (z already scaled).
+def centered_fits(moments: list[np.ndarray], l1: np.ndarray, l2: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Elastic nets with a free intercept from raw moments of [1, z, y] (z already scaled).
 
-    Returns (betas (B, p), intercepts (B,)).
+    Returns (betas (B, p), intercepts (B,)) for each of ``moments``; all are solved together.
     """
-    d = t.shape[0]
-    p = d - 2
-    n = t[0, 0]
-    mz = t[0, 1:1 + p] / n
-    my = t[0, d - 1] / n
-    g = t[1:1 + p, 1:1 + p] / n - np.outer(mz, mz)
-    c = t[1:1 + p, d - 1] / n - mz * my
-    beta = elastic_net_cd(g[None], c[None], l1, l2)[0]
-    return beta, my - beta @ mz
+    if not moments:
+        return []
+    t = np.stack(moments)
+    t = t / t[:, :1, :1]
+    mean, my = t[:, 0, 1:-1], t[:, 0, -1]
+    g = t[:, 1:-1, 1:-1] - mean[:, :, None] * mean[:, None, :]
+    c = t[:, 1:-1, -1] - mean * my[:, None]
+    return [(beta, y - beta @ m) for beta, m, y in zip(elastic_net_cd(g, c, l1, l2), mean, my)]
+
+
+def centered_fit(t: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``centered_fits`` for a single table of moments."""
+    return centered_fits([t], l1, l2)[0]

@@ -94,6 +94,17 @@ def group_rank(df: DataFrame, by: list[str], order: list[Column], name: str = "r
         .withColumn(name, F.col("_grank") - F.col("_gstart") + 1).drop("_grank", "_gstart")
 
 
+def best_per_group(df: DataFrame, by: list[str], value: str, order: list[Column]) -> DataFrame:
+    """The row with the largest ``value`` of each group; of equals the first under ``order``.
+
+    Rows without a value take no part. Groups are reduced before the shuffle.
+    """
+    present = df.filter(qcol(value).isNotNull() & ~F.isnan(qcol(value).cast("double")))
+    key = F.struct(-qcol(value).cast("double"), *order)
+    best = present.groupBy(*[qcol(c) for c in by]).agg(F.min_by(F.struct(*[qcol(c) for c in df.columns]), key).alias("_row"))
+    return best.select("_row.*")
+
+
 def rank_bins(df: DataFrame, value: str, order: list[Column], k: int = 5,
               labels: list[str] | None = None) -> DataFrame:
     """Equal-count bins of the ordinal rank: bin = max(1, ceil(k (r - 1) / (n - 1))).

@@ -606,6 +606,34 @@ def cross_validated_r2(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, fold int, r2 double, mean_r2 double, std_r2 double")
 
 
+def lasso_from_moments(mats: dict[int, np.ndarray], n_alphas: int = 100,
+                       eps: float = 1e-3) -> tuple[float, np.ndarray, float]:
+    """Penalty with the least error on left-out folds, then coefficients and intercept of a refit on all.
+
+    ``mats`` holds each fold's moments of [1, standardised features, y].
+    """
+    total = sum(mats.values())
+    width = len(total)
+    p = width - 2
+    n = total[0, 0]
+    mz = total[0, 1:1 + p] / n
+    my = total[0, -1] / n
+    xty = total[1:1 + p, -1] / n - mz * my
+    alpha_max = float(np.max(np.abs(xty))) if p else 0.0
+    alphas = np.logspace(np.log10(alpha_max), np.log10(alpha_max * eps), n_alphas) if alpha_max > 0 else np.zeros(1)
+    left_out = [v for v in mats.values() if 0 < v[0, 0] < n]
+    mse = np.zeros(len(alphas))
+    for v, (beta, b0) in zip(left_out, linear.centered_fits([total - v for v in left_out], alphas, np.zeros(len(alphas)))):
+        g = np.zeros((len(alphas), width))
+        g[:, 0] = -b0
+        g[:, 1:1 + p] = -beta
+        g[:, -1] = 1.0
+        mse += linear.quad_sse(g, v) / v[0, 0]
+    best = float(alphas[int(np.argmin(mse))])
+    beta, b0 = linear.centered_fit(total, np.array([best]), np.array([0.0]))
+    return best, beta[0], float(b0[0])
+
+
 def lasso_cv(spark: SparkSession, folder: str, n_alphas: int = 100, eps: float = 1e-3) -> DataFrame:
     """Lasso per target with the penalty chosen on five contiguous folds, refit on all rows."""
     panel = aligned_panel(spark, folder)
@@ -624,25 +652,7 @@ def lasso_cv(spark: SparkSession, folder: str, n_alphas: int = 100, eps: float =
                        F.col("y").alias("_y"))
         cols = ["_one"] + [f"_z{j}" for j in range(len(features))] + ["_y"]
         mats = {int(r["fold"]): linear.as_matrix(r["m"], len(cols)) for r in linear.moment_sums(z, ["fold"], cols).collect()}
-        total = sum(mats.values())
-        p = len(features)
-        n = total[0, 0]
-        mz = total[0, 1:1 + p] / n
-        my = total[0, -1] / n
-        xty = total[1:1 + p, -1] / n - mz * my
-        alpha_max = float(np.max(np.abs(xty))) if p else 0.0
-        alphas = np.logspace(np.log10(alpha_max), np.log10(alpha_max * eps), n_alphas) if alpha_max > 0 else np.zeros(1)
-        mse = np.zeros(len(alphas))
-        for fold, v in mats.items():
-            train = total - v
-            beta, b0 = linear.centered_fit(train, alphas, np.zeros(len(alphas)))
-            g = np.zeros((len(alphas), len(cols)))
-            g[:, 0] = -b0
-            g[:, 1:1 + p] = -beta
-            g[:, -1] = 1.0
-            mse += linear.quad_sse(g, v) / v[0, 0]
-        best = float(alphas[int(np.argmin(mse))])
-        beta, _ = linear.centered_fit(total, np.array([best]), np.array([0.0]))
-        rows += [(t, f, float(beta[0, j]), best) for j, f in enumerate(features)]
+        best, beta, _ = lasso_from_moments(mats, n_alphas, eps)
+        rows += [(t, f, float(beta[j]), best) for j, f in enumerate(features)]
     return spark.createDataFrame(rows, "target string, feature string, coefficient_scaled double, best_alpha double")
 
