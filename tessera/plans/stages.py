@@ -1,9 +1,10 @@
 """Shared intermediate tables of a session.
 
 Several jobs start from the same panel. Rather than re-deriving it inside each
-plan (and twice in self-joins), a stage is persisted once per session and data
-folder with ``MEMORY_AND_DISK``. A lost executor's blocks are recomputed from
-lineage, so a persisted stage never makes a job fragile.
+plan (and twice in self-joins), a stage is computed once per session and data
+folder, checkpointed and persisted with ``MEMORY_AND_DISK``. The checkpoint ends its
+lineage: a lost executor's blocks are read again, not recomputed, and jobs that build on
+the stage plan only their own steps.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import checkpoint_dir
+
 _STAGES: dict[tuple, DataFrame] = {}
 
 
@@ -29,7 +32,8 @@ def shared_stage(spark: SparkSession, folder: str, name: str, build: Callable[[]
     key = (id(spark), spark.sparkContext.applicationId, folder, _last_change(spark, folder), name)
     df = _STAGES.get(key)
     if df is None:
-        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        checkpoint_dir(spark)
+        df = build().checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
         _STAGES[key] = df
     return df
 
