@@ -1,37 +1,40 @@
 """Document quality by co-training two classifiers on separate views.
 
 One classifier sees only the text, the other only what is known about the document: its
-language, source and length. Both start from the same labelled documents. Over some
-rounds each labels the unlabelled documents it is sure about and hands them to the other
-as further training data. Their outputs are calibrated on held-out labels and combined
-to score all documents.
+language, source and length. Both start from the same labelled documents. In each round
+both score all other documents, and each hands those it is surest about to the other as
+further training data. Their outputs are calibrated on held-out labels and combined to
+score all documents.
 
-The classifiers are fitted on bounded samples; scoring runs over everything.
+Only the rows that a fit sees are bounded: the labelled ones and those handed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.llm import tokens
 from tessera.session import ship_package
 
-#: Labelled and unlabelled documents used for training at most, chosen by hash.
-LABELLED, UNLABELLED = 6000, 6000
+#: Labelled documents used for training at most, chosen by hash.
+LABELLED = 6000
 #: Co-training: rounds, probability from which a view is sure, and documents it hands over
 #: per class and round.
 ROUNDS, SURE, HANDED = 4, 0.95, 300
 #: Documents scored at least this high are kept.
 KEEP_AT = 0.5
 
+#: What the two classifiers see of a document.
+VIEW = ("text", "lang", "source", "n_chars")
 _SOURCES = 64
 
 
@@ -105,33 +108,56 @@ class Logistic:
         self.slope, self.shift = slope, held.weights[1] - slope * held.mean[0] if slope else held.weights[1]
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, y: np.ndarray) -> tuple[Logistic, Logistic, float]:
-    """Fit both views; ``y`` is 1, 0 or NaN for unlabelled. Returns them with the prior logit."""
-    known, pool = np.flatnonzero(~np.isnan(y)), np.flatnonzero(np.isnan(y))
-    held, train = known[::5], np.delete(known, np.s_[::5])
+Models = tuple[Logistic, Logistic]
+
+
+def co_train(text: np.ndarray, metadata: np.ndarray, y: np.ndarray,
+             surest: Callable[[Models], list[tuple]]) -> tuple[Logistic, Logistic, float]:
+    """Fit both views from labelled documents; returns them with the prior logit.
+
+    ``surest`` takes the models of a round and returns for each view the documents it is
+    surest about: their text features, metadata features and the labels it gives them.
+    """
+    rows = np.arange(len(y))
+    held, train = rows[::5], np.delete(rows, np.s_[::5])
     if len(np.unique(y[held])) < 2 or len(np.unique(y[train])) < 2:
-        held = train = known
-    views, own = (text, metadata), [(train, y[train]), (train, y[train])]
+        held = train = rows
+    views = text, metadata
+    own = [(view[train], y[train]) for view in views]
     for turn in range(ROUNDS + 1):
-        models = [Logistic.fit(view[rows], labels) for view, (rows, labels) in zip(views, own)]
+        models = tuple(Logistic.fit(x, labels) for x, labels in own)
         for model, view in zip(models, views):
             model.calibrate(view[held], y[held])
-        if turn == ROUNDS or not len(pool):
+        if turn == ROUNDS:
             break
-        used = np.zeros(len(pool), bool)
-        for k, (model, view) in enumerate(zip(models, views)):
-            logit = model.logit(view[pool])
-            for label, sure in ((1.0, logit), (0.0, -logit)):
-                best = np.argsort(-sure, kind="stable")[:HANDED]
-                best = best[sure[best] >= np.log(SURE / (1 - SURE))]
-                rows, labels = own[1 - k]
-                own[1 - k] = np.append(rows, pool[best]), np.append(labels, np.full(len(best), label))
-                used[best] = True
-        pool = pool[~used]
-    share = np.clip(y[known].mean(), 1e-3, 1 - 1e-3)
+        for k, found in enumerate(surest(models)):
+            x, labels = own[1 - k]
+            own[1 - k] = np.vstack([x, found[1 - k]]), np.append(labels, found[2])
+    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     return *models, float(np.log(share / (1 - share)))
 
 
+def _sure(models: Models, known: np.ndarray):
+    """A task's surest documents for each view and label, without those in ``known``."""
+    least = np.log(SURE / (1 - SURE))
+
+    def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.empty(0), np.empty(0, np.int64))] * 4
+        for texts in tokens.slices(batches):
+            ids = texts.rows.column("doc_id").to_numpy()
+            free = ~np.isin(ids, known)
+            by_text, by_metadata = models[0].logit(text_features(texts)), models[1].logit(metadata_features(texts))
+            for k, logit in enumerate((-by_text, by_text, -by_metadata, by_metadata)):
+                near = free & (logit >= least)
+                logit, found = np.append(best[k][0], logit[near]), np.append(best[k][1], ids[near])
+                first = np.lexsort((found, -logit))[:HANDED]
+                best[k] = logit[first], found[first]
+        for k, (logit, found) in enumerate(best):
+            yield pa.record_batch([pa.array(np.full(len(found), k)), pa.array(logit), pa.array(found)],
+                                  names=["kind", "logit", "doc_id"])
+    return sure
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in tokens.slices(batches):
         lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float32()))
@@ -153,25 +179,44 @@ def _score(models: tuple[Logistic, Logistic, float] | None, constant: float):
     return score
 
 
+def _training_rows(documents: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Text and metadata features of the documents named in ``chosen`` (doc_id, y), a bounded table."""
+    found = documents.join(F.broadcast(chosen), "doc_id").select("y", *VIEW) \
+        .mapInArrow(_features, "y double, text array<float>, metadata array<float>").toArrow()
+    y = found.column("y").to_numpy()
+    matrix = lambda name: found.column(name).combine_chunks().flatten().to_numpy().reshape(len(y), -1)
+    return (matrix("text"), matrix("metadata"), y) if len(y) else (np.empty((0, 0)), np.empty((0, 0)), y)
+
+
 def _scored(documents: DataFrame, key: list[str], labels: DataFrame) -> DataFrame:
     """(key, text, p_text, p_metadata, score) of all documents."""
-    ship_package(documents.sparkSession)
-    order = F.xxhash64("doc_id")
-    chosen = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id") \
-        .agg(F.max("quality").cast("double").alias("y")).orderBy(order, "doc_id").limit(LABELLED)
-    others = documents.select("doc_id").join(F.broadcast(chosen), "doc_id", "left_anti") \
-        .orderBy(order, "doc_id").limit(UNLABELLED).withColumn("y", F.lit(None).cast("double"))
-    view = ["text", "lang", "source", "n_chars"]
-    sample = documents.select("doc_id", *view).join(F.broadcast(chosen.union(others).dropDuplicates(["doc_id"])), "doc_id")
-    found = sample.select("y", *view).mapInArrow(
-        _features, "y double, text array<float>, metadata array<float>").toArrow()
-    y = found.column("y").to_numpy()
-    known = y[~np.isnan(y)]
-    models = None
-    if len(np.unique(known)) == 2:
-        matrix = lambda name: found.column(name).combine_chunks().flatten().to_numpy().reshape(len(y), -1)
-        models = co_train(matrix("text"), matrix("metadata"), y)
-    inputs = documents.select(F.struct(*key).alias("key"), *view)
+    spark = documents.sparkSession
+    ship_package(spark)
+    chosen = labels.where("quality in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")) \
+        .agg(F.max("quality").cast("double").alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    chosen = chosen.toArrow()
+    named = documents.select(F.col("doc_id").cast("long").alias("doc_id"), *VIEW).where("doc_id is not null")
+    text, metadata, known = _training_rows(named, spark.createDataFrame(chosen, "doc_id long, y double"))
+    used = chosen.column("doc_id").to_numpy()
+
+    def surest(models: Models) -> list[tuple]:
+        nonlocal used
+        place = F.row_number().over(W.partitionBy("kind").orderBy(F.desc("logit"), "doc_id"))
+        found = named.mapInArrow(_sure(models, used), "kind long, logit double, doc_id long") \
+            .withColumn("place", place).where(F.col("place") <= HANDED).select("kind", "doc_id").distinct().collect()
+        used = np.union1d(used, np.array([row.doc_id for row in found], np.int64))
+        # A view's own answers are told apart by adding 2 to those of the second.
+        rows = _training_rows(named, spark.createDataFrame(
+            [(row.doc_id, float(row.kind)) for row in found], "doc_id long, y double"))
+        views = []
+        for view in range(2):
+            mine = rows[2] // 2 == view
+            views.append((rows[0][mine], rows[1][mine], rows[2][mine] % 2) if mine.any() else
+                         (text[:0], metadata[:0], known[:0]))
+        return views
+
+    models = co_train(text, metadata, known, surest) if len(np.unique(known)) == 2 else None
+    inputs = documents.select(F.struct(*key).alias("key"), *VIEW)
     schema = StructType(inputs.schema.fields[:2] + StructType.fromDDL(
         "p_text double, p_metadata double, score double").fields)
     return inputs.mapInArrow(_score(models, float(known.mean()) if len(known) else 1.0), schema)
