@@ -14,7 +14,7 @@ from tessera.functions.numeric import to_number
 from tessera.functions.text import format_code, strip, undash
 from tessera.operators import cleaning, quality
 from tessera.operators.ranking import exact_percentiles
-from tessera.sources import text_reports, workbooks
+from tessera.sources import reconciliation, text_reports, workbooks
 from tessera.sources.outputs import write_result
 from tessera.sources.schema import (ENTITY, MEASURES, PANEL_COLUMNS, PANEL_TYPES, PCT_COLUMNS, PERIOD, TARGETS)
 from tessera.sources.tables import Tables
@@ -80,6 +80,18 @@ def build_school_panel(spark: SparkSession, folder: str, out: str | None = None)
     return write_result(school_panel(spark, folder).orderBy(ENTITY, PERIOD), "school-panel", out)
 
 
+def ingest_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How many raw rows of each file and sheet were used, or dropped and why.
+
+    The dropped rows are written to ``out`` as (source_file, sheet, row_no, status).
+    """
+    t = Tables(spark, folder)
+    rows = shared_stage(spark, folder, "row_status", lambda: reconciliation.text_line_status(t.text_lines).unionByName(
+        reconciliation.sheet_row_status(t.sheet_rows, t.sheet_headers)))
+    write_result(rows.where(F.col("status") != reconciliation.USED), "dropped-rows", out)
+    return rows.groupBy("source_file", "sheet", "status").agg(F.count("*").alias("n_rows"))
+
+
 def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Which column each canonical field is read from, per chosen sheet."""
     return workbooks.header_mapping(Tables(spark, folder).sheet_headers)

@@ -118,3 +118,17 @@ def test_coefficient_path_is_optimal(spark, small_dir):
         tolerance = 1e-5 * (1 + x.std(axis=0))
         assert (np.abs(slope - bound * np.sign(b))[b != 0] <= tolerance[b != 0]).all()
         assert (np.abs(slope)[b == 0] <= (bound + tolerance)[b == 0]).all()
+
+
+def test_every_raw_row_is_accounted_for(spark, small_dir, tmp_path):
+    out = str(tmp_path / "dropped")
+    found = panel.ingest_reconciliation(spark, small_dir, out).toPandas()
+    raw = sum(spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in ("text_lines", "sheet_rows"))
+    assert found.n_rows.sum() == raw and not found.duplicated(["source_file", "sheet", "status"]).any()
+    assert spark.read.parquet(out).count() == found[found.status != "used"].n_rows.sum()
+    used = found[found.status == "used"]
+    general = used[~used.source_file.str.contains("assessment") & (
+        used.sheet.isna() | used.sheet.str.lower().str.contains("general", na=False))]
+    years = general.source_file.str.extract(r"([0-9]+)")[0].astype(int) % 100 + 2000
+    typed = panel.ingest_workbooks(spark, small_dir).unionByName(panel.ingest_text_reports(spark, small_dir))
+    assert general.groupby(years).n_rows.sum().to_dict() == {r.year: r["count"] for r in typed.groupBy("year").count().collect()}
