@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tessera.llm.scratch import Scratch
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, rounds: int | None = None) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it is connected to.
 
     Returns (id, component). In each round every label hooks onto its smallest
     neighbour, chains are halved twice, and edges inside one label vanish; the rounds
-    grow with the logarithm of the longest chain. Only edge tables are shuffled.
+    grow with the logarithm of the longest chain. Only edge tables are shuffled, once a
+    round. Stopped after ``rounds``, nodes with equal labels are connected, but connected
+    ones may still have different labels.
     """
-    left = scratch.save(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    labels = None
+    left = edges.select("a", "b").where("a <> b")
+    steps: list[DataFrame] = []
     while True:
         both = left.union(left.select("b", "a"))
         up = both.groupBy(F.col("a").alias("label")).agg(F.least(F.min("b"), F.first("a")).alias("up"))
@@ -24,15 +26,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         for _ in range(2):
             above = up.select(F.col("label").alias("up"), F.col("up").alias("top"))
             up = up.join(above, "up", "left").select("label", F.coalesce("top", "up").alias("up"))
-        up = scratch.save(up, "up")
-        if labels is None:
-            labels = up.select(F.col("label").alias("id"), F.col("up").alias("component"))
-        else:
-            labels = labels.join(up, labels.component == up.label, "left") \
-                .select("id", F.coalesce("up", "component").alias("component"))
-        labels = scratch.save(labels, "labels")
-        left = left.join(up.toDF("a", "a2"), "a").join(up.toDF("b", "b2"), "b") \
-            .select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a <> b").distinct()
-        left = scratch.save(left, "edges")
+        steps.append(scratch.save(up, "up"))
+        if len(steps) == rounds:
+            break
+        up = steps[-1]
+        left = scratch.save(left.join(up.toDF("a", "a2"), "a").join(up.toDF("b", "b2"), "b").select(
+            F.col("a2").alias("a"), F.col("b2").alias("b")).where("a <> b"), "edges")
         if left.isEmpty():
-            return labels
+            break
+    labels = steps[0].toDF("id", "component")
+    for up in steps[1:]:
+        labels = labels.join(up.toDF("component", "next"), "component", "left") \
+            .select("id", F.coalesce("next", "component").alias("component"))
+    return scratch.save(labels, "labels")

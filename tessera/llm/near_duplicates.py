@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import tokens
 from tessera.llm.components import connected_components
+from tessera.llm.id_filter import probably_in
 from tessera.llm.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -42,7 +43,7 @@ LEVELS = ((32, 6), (256, 140))
 #: A shingle held by more sets than this is common; blocks of rarer ones are paired up.
 BLOCK = 32
 #: Pivots of one round, bounded by number and by shingles, as they go to every task.
-PIVOTS, PIVOT_SHINGLES = 128, 1_000_000
+PIVOTS, PIVOT_SHINGLES = 1024, 1_000_000
 #: Shingles in one piece of a region.
 PIECE_SHINGLES = 200_000
 
@@ -140,7 +141,7 @@ def _joined(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         .select("a", (-F.col("top.col2")).alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = scratch.save(_links(best, sets), "links")
-    labels = connected_components(links, scratch)
+    labels = connected_components(links, scratch, rounds=1)
     apart = pairs.join(labels.toDF("a", "in_a"), "a", "left").join(labels.toDF("b", "in_b"), "b", "left") \
         .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).join(best, ["a", "b"], "left_anti")
     return links.union(scratch.save(_links(apart, sets), "links"))
@@ -179,7 +180,9 @@ def _regions(pivots: list[np.ndarray]):
     """Deals sets to the regions of their nearest pivot and of all pivots in the window.
 
     A document y at home in a region lies within 0.5 of its pivot, so whatever links to
-    y lies within 0.75 of that pivot. Region -1 takes documents at home nowhere.
+    y lies within 0.75 of that pivot. Two documents with different homes need to meet in
+    one region only, so a document visits just the regions before its own. Region -1 takes
+    documents at home nowhere; they visit all regions in the window.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = _Overlaps(pivots)
@@ -190,7 +193,7 @@ def _regions(pivots: list[np.ndarray]):
                 home = int(np.argmax(both / union))
                 at_home = 2 * both[home] >= union[home]
                 window = np.flatnonzero(4 * both >= union)
-                found = window if at_home else np.append(window, -1)
+                found = window[window <= home] if at_home else np.append(window, -1)
                 rows += [row] * len(found)
                 regions += found.tolist()
                 homes += (found == home).tolist() if at_home else [False] * len(found)
@@ -269,8 +272,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
     (_, shared), (wide, shared_wide) = LEVELS
     pairs, common = _candidates(first.select("doc_id", F.col("n_shingles").alias("n"), "sketch"), shared, scratch)
-    wanted = pairs.select("a").union(pairs.select("b")).union(common).distinct().toDF("doc_id")
-    sets = scratch.save(texts.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
+    wanted = scratch.save(pairs.select("a").union(pairs.select("b")).union(common).distinct().toDF("doc_id"), "wanted")
+    sets = scratch.save(probably_in(texts, wanted).join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _whole_sets, "doc_id long, n long, shingles array<long>"), "sets")
     wider = sets.join(common, "doc_id", "left_semi") \
         .select("doc_id", "n", F.slice("shingles", 1, wide).alias("sketch"))
