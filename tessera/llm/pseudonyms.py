@@ -5,7 +5,7 @@ format: a card number becomes another valid card number, a date another date. Th
 value always gets the same pseudonym, so records stay linked across documents, and only
 the holder of the key can undo it. Numbers that fail validation (wrong check digit,
 octets above 255, impossible dates) are not personal data and stay as they are. The
-names in e-mail addresses and quoted secrets are permuted letter by letter and digit by
+names in e-mail addresses and labelled secrets are permuted letter by letter and digit by
 digit. Texts keep their length. Everything runs as column expressions.
 """
 
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 #: What may be personal, each kind as a regular expression.
-SECRET_LABEL = r"""(?i:token|secret|password|api_key|apikey) {0,2}[=:] {0,2}["']"""
-SECRET = SECRET_LABEL + r"""[^"'\s]{6,}+"""
+_LABEL = r"""(?i:token|secret|password|api_key|apikey)["']? {0,2}[=:] {0,2}"""
+SECRET_LABEL = _LABEL + """["']?"""
+#: Up to the closing quote, blanks included; without quotes one word with a digit, or right behind "=".
+SECRET = _LABEL + (r"""(?:"[^"\r\n]{6,}+(?=")|'[^'\r\n]{6,}+(?=')|["'][^"'\s]{6,}+"""
+                   r"""|(?:(?<==)|(?=[^"'\s0-9]{0,64}[0-9]))[^"'\s]{6,}+)""")
 #: Names are Latin words joined by single dots and dashes; other scripts and dot leaders are text before them.
 _NAME = r"[A-Za-z0-9\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0300-\u036F\u1E00-\u1EFF_%+]"
 EMAIL = (rf"(?<!{_NAME})(?<!{_NAME}[.-]){_NAME}++(?:[.-]{_NAME}++)*+[.-]*+"
@@ -39,14 +42,16 @@ _NUMBERS = "|".join((ADDRESS, DATE, PHONE, FOREIGN_PHONE, SOCIAL_SECURITY, CARD)
 #: All kinds together; what begins like a number is only tried where a number can begin.
 PERSONAL = f"(?=[0-9+(])(?:{_NUMBERS})|(?=[TtSsPpAa]){SECRET}|{EMAIL}"
 #: Signs without which a text holds none of these.
-HINT = "[0-9@\"']"
+HINT = "[0-9@\"'=]"
 
 #: Leading digits of card issuers.
 ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[0-9]|6[0245])"
 #: Dates from 1900 to 2099 are 73,049 days, which is 17 * 4297.
 FIRST_DAY, DAY_RADIX = "1900-01-01", (17, 4297)
 DATE_FORMATS = (("-", "yyyy-MM-dd"), ("/", "yyyy/MM/dd"), (".", "yyyy.MM.dd"),
-                ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"), (".", "dd.MM.yyyy"))
+                ("/", "MM/dd/yyyy"), (".", "dd.MM.yyyy"))
+#: A year has 221 dates after the 12th of a month, without 29 February; so many come before each month.
+LATE_DAYS, LATE_BEFORE = 221, (0, 19, 35, 54, 72, 91, 109, 128, 147, 165, 184, 202)
 
 
 def _hash(key: str, kind: str, i: Column, other: Column) -> Column:
@@ -118,10 +123,10 @@ def _in_layout(found: Column, digits: Column) -> Column:
 
 
 def _card(found: Column, digits: Column, key: str) -> Column:
-    """Keep the first digit, permute the others and give the result a valid check digit."""
-    size = F.length(digits)
-    body = F.concat(digits.substr(F.lit(1), F.lit(1)),
-                    _permute_digits(digits.substr(F.lit(2), size - 2), key, "card"))
+    """Keep the issuer's digits, permute the others and give the result a valid check digit."""
+    issuer = F.regexp_extract(digits, ISSUERS, 0)
+    own = digits.substr(F.length(issuer) + 1, F.length(digits) - F.length(issuer) - 1)
+    body = F.concat(issuer, _permute_digits(own, key, "card"))
     new = F.transform(F.array(body), lambda b: F.concat(b, (-_luhn(F.concat(b, F.lit("0"))) % 10 + 10) % 10))[0]
     return F.when(digits.rlike(ISSUERS) & (_luhn(digits) % 10 == 0), _in_layout(found, new))
 
@@ -173,8 +178,32 @@ def _social_security(found: Column, digits: Column, key: str) -> Column:
     return F.when((area > 0) & (area < 900) & (area != 666) & (group > 0) & (serial > 0), new)
 
 
+def _day_first(found: Column, key: str) -> Column:
+    """Dates like 31/12/1999, which cannot begin with a month, among their own kind.
+
+    So none of them gets the pseudonym of a date that does begin with its month.
+    29 February moves among leap years.
+    """
+    day = F.try_to_timestamp(found, F.lit("dd/MM/yyyy")).cast("date")
+    year, month = F.year(day), F.month(day)
+    leap = (year % 4 == 0) & (year != 1900)
+    late = F.dayofyear(day) - 1 - F.when(leap & (month > 2), 1).otherwise(0) - 12 * month
+
+    def written(v: Column) -> Column:
+        slot = (v % LATE_DAYS).cast("int")
+        months = F.size(F.filter(F.array(*map(F.lit, LATE_BEFORE)), lambda first: first <= slot))
+        common = F.date_add(F.lit("2001-01-01").cast("date"), slot + 12 * months)
+        return F.concat(F.date_format(common, "dd/MM/"), (F.floor(v / LATE_DAYS) + 1900).cast("string"))
+
+    value = ((year - 1900) * LATE_DAYS + late).cast("long")
+    moved = F.transform(F.array(permute_number(value, F.lit(200), F.lit(LATE_DAYS), key, "late date")), written)[0]
+    leap_year = permute_number(F.floor((year - 1904) / 4), F.lit(7), F.lit(7), key, "leap day") * 4 + 1904
+    return F.when(year.between(1900, 2099) & (F.dayofmonth(day) > 12), F.when(
+        (month == 2) & (F.dayofmonth(day) == 29), F.concat(F.lit("29/02/"), leap_year.cast("string"))).otherwise(moved))
+
+
 def _date(found: Column, digits: Column, key: str) -> Column:
-    """Dates from 1900 to 2099 in the layouts of DATE_FORMATS."""
+    """Dates from 1900 to 2099 in the layouts of DATE_FORMATS, or with the day first."""
     left, right = map(F.lit, DAY_RADIX)
     first = F.lit(FIRST_DAY).cast("date")
 
@@ -183,7 +212,8 @@ def _date(found: Column, digits: Column, key: str) -> Column:
         new = F.date_add(first, permute_number(F.datediff(day, first).cast("long"), left, right, key, "date").cast("int"))
         return F.when(F.year(day).between(1900, 2099), F.date_format(new, pattern))
 
-    return F.coalesce(*[F.when(found.contains(sign), moved(pattern)) for sign, pattern in DATE_FORMATS])
+    return F.coalesce(*[F.when(found.contains(sign), moved(pattern)) for sign, pattern in DATE_FORMATS],
+                      F.when(found.contains("/"), _day_first(found, key)))
 
 
 def _pseudonym(found: Column, key: str) -> Column:

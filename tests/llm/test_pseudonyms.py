@@ -45,6 +45,37 @@ def test_long_secrets_are_replaced_whole(spark):
     assert not any(new[i:i + 12] in secret for i in range(9, 9 + len(secret) - 12))
 
 
+def test_secrets_without_quotes_and_of_several_words(spark):
+    secrets = ["password = hunter2hunter2", "api_key=AbCdEfGhIj", "password: 'correct horse battery'",
+               '{"secret": "two words"}']  # made up for the test
+    for text, new in zip(secrets, replaced(spark, secrets)):
+        old_words, new_words = re.findall(r"\w+", text)[1:], re.findall(r"\w+", new)[1:]
+        assert len(old_words) == len(new_words) and not set(old_words) & set(new_words), new
+    prose = ["The password: required for all", "token = x", "no secret here"]
+    assert replaced(spark, prose) == prose
+
+
+def test_cards_keep_their_issuer(spark):
+    cards = []  # made up for the test
+    for i in range(120):
+        body = f"5{i % 5 + 1}{i * 7919:013d}"
+        cards.append(next(body + str(d) for d in range(10) if luhn(body + str(d))))
+    got = replaced(spark, cards)
+    assert all(new[:2] == old[:2] and luhn(new) for old, new in zip(cards, got)) and len(set(got)) == len(cards)
+
+
+def test_different_slash_dates_stay_different(spark):
+    day = F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int"))
+    days = spark.range(73049)
+    both = days.select(F.date_format(day, "MM/dd/yyyy").alias("text")) \
+        .union(days.select(F.date_format(day, "dd/MM/yyyy"))).distinct()
+    got = ps.with_pseudonyms(both, "key").agg(
+        F.count("*").alias("n"), F.countDistinct("text").alias("different"),
+        F.count_if(F.coalesce(F.try_to_timestamp("text", F.lit("MM/dd/yyyy")),
+                              F.try_to_timestamp("text", F.lit("dd/MM/yyyy"))).isNull()).alias("invalid")).first()
+    assert got.n == got.different and got.n > 73049 and got.invalid == 0
+
+
 def test_addresses_behind_unbroken_text(spark):
     address = "jo.doe19@mail5.example.com"  # made up for the test
     before = ["", "\u8054\u7cfb\u3002", "\u6f22\u5b57\u304b\u306a" * 40, "Name" + "." * 90, "Name...", "-" * 80, "x" * 90 + " "]
