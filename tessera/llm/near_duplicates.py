@@ -273,7 +273,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     (_, shared), (wide, shared_wide) = LEVELS
     pairs, common = _candidates(first.select("doc_id", F.col("n_shingles").alias("n"), "sketch"), shared, scratch)
     wanted = scratch.save(pairs.select("a").union(pairs.select("b")).union(common).distinct().toDF("doc_id"), "wanted")
-    sets = scratch.save(probably_in(texts, wanted).join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
+    # A semi join would be moved below the filter and shuffle all texts; the wanted ids are distinct.
+    sets = scratch.save(probably_in(texts, wanted).join(wanted.hint("merge"), "doc_id").mapInArrow(
         _whole_sets, "doc_id long, n long, shingles array<long>"), "sets")
     wider = sets.join(common, "doc_id", "left_semi") \
         .select("doc_id", "n", F.slice("shingles", 1, wide).alias("sketch"))
