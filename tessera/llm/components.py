@@ -8,33 +8,34 @@ from pyspark.sql import functions as F
 from tessera.llm.scratch import Scratch
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, rounds: int | None = None) -> DataFrame:
+def hooked(edges: DataFrame) -> DataFrame:
+    """Every node of ``edges`` (a, b) with a smaller node that it is connected to (id, component).
+
+    Each node hooks onto its smallest neighbour and chains are halved twice. Nodes with
+    equal labels are connected; connected ones may still have different labels.
+    """
+    both = edges.union(edges.select("b", "a"))
+    up = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("up")).select("id", F.least("id", "up").alias("up"))
+    for _ in range(2):
+        up = up.join(up.toDF("up", "top"), "up", "left").select("id", F.coalesce("top", "up").alias("up"))
+    return up.toDF("id", "component")
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it is connected to.
 
-    Returns (id, component). In each round every label hooks onto its smallest
-    neighbour, chains are halved twice, and edges inside one label vanish; the rounds
-    grow with the logarithm of the longest chain. Only edge tables are shuffled, once a
-    round. Stopped after ``rounds``, nodes with equal labels are connected, but connected
-    ones may still have different labels.
+    Returns (id, component). Each round hooks labels onto smaller ones, and edges inside
+    one label vanish; the rounds grow with the logarithm of the longest chain. Only edge
+    tables are shuffled, once a round.
     """
     left = edges.select("a", "b").where("a <> b")
     steps: list[DataFrame] = []
-    while True:
-        both = left.union(left.select("b", "a"))
-        up = both.groupBy(F.col("a").alias("label")).agg(F.least(F.min("b"), F.first("a")).alias("up"))
-        up = scratch.save(up, "up")
-        for _ in range(2):
-            above = up.select(F.col("label").alias("up"), F.col("up").alias("top"))
-            up = up.join(above, "up", "left").select("label", F.coalesce("top", "up").alias("up"))
-        steps.append(scratch.save(up, "up"))
-        if len(steps) == rounds:
-            break
-        up = steps[-1]
+    while not steps or not left.isEmpty():
+        up = scratch.save(hooked(left), "up")
+        steps.append(up)
         left = scratch.save(left.join(up.toDF("a", "a2"), "a").join(up.toDF("b", "b2"), "b").select(
             F.col("a2").alias("a"), F.col("b2").alias("b")).where("a <> b"), "edges")
-        if left.isEmpty():
-            break
-    labels = steps[0].toDF("id", "component")
+    labels = steps[0]
     for up in steps[1:]:
         labels = labels.join(up.toDF("component", "next"), "component", "left") \
             .select("id", F.coalesce("next", "component").alias("component"))

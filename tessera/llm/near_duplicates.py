@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import tokens
-from tessera.llm.components import connected_components
+from tessera.llm.components import connected_components, hooked
 from tessera.llm.id_filter import probably_in
 from tessera.llm.scratch import Scratch
 
@@ -44,6 +44,8 @@ LEVELS = ((32, 6), (256, 140))
 BLOCK = 32
 #: Pivots of one round, bounded by number and by shingles, as they go to every task.
 PIVOTS, PIVOT_SHINGLES = 1024, 1_000_000
+#: Pivots that vote for the centres of regions.
+VOTERS = 64
 #: Shingles in one piece of a region.
 PIECE_SHINGLES = 200_000
 
@@ -96,8 +98,8 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in tokens.slices(batches):
         owner, values = shingle_sets(texts)
         n = np.bincount(owner, minlength=len(texts))
-        yield pa.record_batch([texts.rows.column("doc_id"), pa.array(n), _lists(values, n)],
-                              names=["doc_id", "n", "shingles"])
+        yield pa.record_batch([texts.rows.column("doc_id"), texts.rows.column("common"), pa.array(n), _lists(values, n)],
+                              names=["doc_id", "common", "n", "shingles"])
 
 
 def _candidates(sketches: DataFrame, shared: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +109,6 @@ def _candidates(sketches: DataFrame, shared: int, scratch: Scratch) -> tuple[Dat
     often = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     held = scratch.save(held.join(often, "shingle"), "held")
     common = held.where(F.col("holders") > BLOCK).groupBy("doc_id", "n").agg(F.count("*").alias("common"))
-    common = scratch.save(common, "common")
     blocks = held.where(F.col("holders") <= BLOCK).groupBy("shingle") \
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "n"))).alias("docs"))
     pairs = blocks.select(F.posexplode("docs").alias("at", "x"), "docs") \
@@ -120,8 +121,7 @@ def _candidates(sketches: DataFrame, shared: int, scratch: Scratch) -> tuple[Dat
     pairs = pairs.join(extra.toDF("a", "common_a"), "a", "left").join(extra.toDF("b", "common_b"), "b", "left") \
         .where(F.col("both") + F.coalesce(F.least(
             F.coalesce("common_a", F.lit(0)), F.coalesce("common_b", F.lit(0))), F.lit(0)) >= need)
-    return (scratch.save(pairs.select("a", "b", "both"), "pairs"),
-            common.where(F.col("common") >= need).select("doc_id"))
+    return pairs.select("a", "b", "both"), common.where(F.col("common") >= need).select("doc_id")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def _joined(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         .select("a", (-F.col("top.col2")).alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = scratch.save(_links(best, sets), "links")
-    labels = connected_components(links, scratch, rounds=1)
+    labels = hooked(links)
     apart = pairs.join(labels.toDF("a", "in_a"), "a", "left").join(labels.toDF("b", "in_b"), "b", "left") \
         .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).join(best, ["a", "b"], "left_anti")
     return links.union(scratch.save(_links(apart, sets), "links"))
@@ -167,9 +167,16 @@ class _Overlaps:
 
 
 def _apart(pivots: list[np.ndarray]) -> list[np.ndarray]:
-    """Leave out pivots that would be at home with an earlier one, so that regions overlap little."""
+    """Leave out pivots that would be at home with a better one, so that regions overlap little.
+
+    Better is what more of the first pivots would be at home with.
+    """
+    every, votes = _Overlaps(pivots), np.zeros(len(pivots), np.int64)
+    for one in pivots[:VOTERS]:
+        both, union = every.similarity(one)
+        votes += 2 * both >= union
     kept: list[np.ndarray] = []
-    for one in pivots:
+    for one in (pivots[i] for i in np.argsort(-votes, kind="stable")):
         both, union = _Overlaps(kept).similarity(one)
         if not (2 * both >= union).any():
             kept.append(one)
@@ -235,7 +242,7 @@ def _family_links(family: DataFrame, scratch: Scratch) -> list[DataFrame]:
         sizes = np.cumsum([row.n for row in chosen])
         chosen = [row.doc_id for row in chosen[:max(1, int(np.searchsorted(sizes, PIVOT_SHINGLES)))]]
         pivots = _apart([np.array(row.shingles, np.int64) for row in
-                         family.where(F.col("doc_id").isin(chosen)).select("shingles").toLocalIterator()])
+                         family.where(F.col("doc_id").isin(chosen)).orderBy("doc_id").select("shingles").toLocalIterator()])
         dealt = scratch.save(family.mapInArrow(
             _regions(pivots), "doc_id long, n long, shingles array<long>, region long, home boolean"), "regions")
         inside = dealt.where("region >= 0")
@@ -272,16 +279,18 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
     (_, shared), (wide, shared_wide) = LEVELS
     pairs, common = _candidates(first.select("doc_id", F.col("n_shingles").alias("n"), "sketch"), shared, scratch)
-    wanted = scratch.save(pairs.select("a").union(pairs.select("b")).union(common).distinct().toDF("doc_id"), "wanted")
+    pairs = scratch.save(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), F.lit(False).alias("common"))
+    wanted = scratch.save(ends.union(common.withColumn("common", F.lit(True))).groupBy("doc_id")
+                          .agg(F.max("common").alias("common")), "wanted")
     # A semi join would be moved below the filter and shuffle all texts; the wanted ids are distinct.
     sets = scratch.save(probably_in(texts, wanted).join(wanted.hint("merge"), "doc_id").mapInArrow(
-        _whole_sets, "doc_id long, n long, shingles array<long>"), "sets")
-    wider = sets.join(common, "doc_id", "left_semi") \
-        .select("doc_id", "n", F.slice("shingles", 1, wide).alias("sketch"))
+        _whole_sets, "doc_id long, common boolean, n long, shingles array<long>"), "sets")
+    wider = sets.where("common").select("doc_id", "n", F.slice("shingles", 1, wide).alias("sketch"))
     more, family = _candidates(wider, shared_wide, scratch)
     pairs = pairs.union(more).groupBy("a", "b").agg(F.max("both").alias("both"))
     links = _joined(scratch.save(pairs, "pairs"), sets, scratch)
-    for found in _family_links(scratch.save(sets.join(family, "doc_id", "left_semi"), "family"), scratch):
+    for found in _family_links(scratch.save(sets.drop("common").join(family, "doc_id", "left_semi"), "family"), scratch):
         links = links.union(found)
 
     labels = connected_components(links, scratch).withColumnRenamed("id", "first_id")
