@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tessera.functions.distributions import normal_two_sided_p, t_quantile, t_two_sided_p
 from tessera.operators import linear
+from tessera.operators.fixed_effects import two_way_effects
 from tessera.operators.folds import contiguous_fold_of, group_folds as assign_group_folds, temporal_split as split_by_period
 from tessera.operators.ranking import exact_percentiles, group_rank
 from tessera.plans.enrichment import aligned_panel
@@ -551,6 +552,17 @@ def clustered_standard_errors(spark: SparkSession, folder: str, cluster: str = E
                                        "z double, p_value double")
 
 
+def within_school_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How outcomes move when a school's own circumstances change.
+
+    Same features and rows as ``post_selection_ols``, with a free level for every school and
+    every year, so neither lasting differences between schools nor a year's shocks count.
+    """
+    sel = selected_features(spark, folder)
+    design = _selected_design(spark, folder, sel)
+    return two_way_effects(design, sel, ENTITY, PERIOD).withColumnRenamed("n_units", "n_schools")
+
+
 def cross_validated_r2(spark: SparkSession, folder: str) -> DataFrame:
     """Five school-fold R^2 of OLS on the selected features with training-fold medians."""
     panel = aligned_panel(spark, folder)
