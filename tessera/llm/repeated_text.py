@@ -35,6 +35,8 @@ _REACH = LENGTH - GRAM
 #: Bytes before and behind an anchor that its windows cover, and offsets of grams that span them.
 _AROUND = _REACH + LENGTH
 _OFFSETS = (-68, -36, -4, 28, 60, 68)
+#: What tells documents apart and puts them in order: the id and, where it is repeated, a hash of the text.
+KEY = ["doc_id", "digest"]
 #: Edge anchors whose windows are sorted at a time; anchors of one kind stay together.
 _SORTED_ROWS = 10_000
 #: Anchors with more different surroundings than this are compared window by window instead.
@@ -85,13 +87,17 @@ def anchors(texts: tokens.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, hashes[at], around
 
 
+def _keys(rows: pa.RecordBatch, taken: np.ndarray) -> list[pa.Array]:
+    return [rows.column(name).take(pa.array(taken)) for name in KEY]
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in tokens.slices(batches):
         at, gram, around = anchors(texts)
         text = np.searchsorted(texts.offsets, at, side="right") - 1
-        yield pa.record_batch([texts.rows.column("doc_id").take(pa.array(text)), pa.array(at - texts.offsets[text]),
+        yield pa.record_batch([*_keys(texts.rows, text), pa.array(at - texts.offsets[text]),
                                pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))],
-                              names=["doc_id", "at", "gram", "around"])
+                              names=[*KEY, "at", "gram", "around"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +113,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         place = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], size)
         around = pa.Array.from_buffers(pa.binary(), len(at), [
             None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(texts.data[place])])
-        yield pa.record_batch([texts.rows.column("doc_id").take(pa.array(text)), flat.field("at"), flat.field("gram"),
-                               pa.array(at - low), around], names=["doc_id", "at", "gram", "before", "around"])
+        yield pa.record_batch([*_keys(texts.rows, text), flat.field("at"), flat.field("gram"),
+                               pa.array(at - low), around], names=[*KEY, "at", "gram", "before", "around"])
 
 
 def _windows(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +141,7 @@ def _windows(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, n
 
 def _repeats(rows: pa.Table) -> pa.RecordBatch:
     """Stretches of windows around edge anchors that occur earlier among the same anchors."""
-    doc = rows.column("doc_id").to_numpy()
+    doc = np.rec.fromarrays([rows.column(name).to_numpy() for name in KEY], names=KEY)
     row, start, prints = _windows(rows)
     _, number = np.unique(doc, return_inverse=True)
     when = number[row] << 40 | start
@@ -150,8 +156,8 @@ def _repeats(rows: pa.Table) -> pa.RecordBatch:
     fresh[1:] = (row[1:] != row[:-1]) | (start[1:] > start[:-1] + LENGTH)
     opens = np.flatnonzero(fresh)
     closes = np.append(opens[1:], len(row))[:len(opens)] - 1
-    return pa.record_batch([pa.array(doc[row[opens]]), pa.array(start[opens]), pa.array(start[closes] + LENGTH)],
-                           names=["doc_id", "first", "end"])
+    return pa.record_batch([*(pa.array(doc[name][row[opens]]) for name in KEY), pa.array(start[opens]),
+                            pa.array(start[closes] + LENGTH)], names=[*KEY, "first", "end"])
 
 
 def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +165,8 @@ def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for at in range(0, batch.num_rows, _SORTED_ROWS):
             rows = batch.slice(at, _SORTED_ROWS)
             row, start, prints = _windows(rows)
-            yield pa.record_batch([rows.column("doc_id").take(pa.array(row)), pa.array(start),
-                                   pa.array(prints.view(np.int64))], names=["doc_id", "first", "print"])
+            yield pa.record_batch([*_keys(rows, row), pa.array(start), pa.array(prints.view(np.int64))],
+                                  names=[*KEY, "first", "print"])
 
 
 def _sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,54 +210,57 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.concatenate(([0], np.cumsum(size - removed))).astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(texts), [
             None, pa.py_buffer(offsets), pa.py_buffer(texts.data[~gone])])
-        yield pa.record_batch([texts.rows.column("doc_id"), pa.array(size), pa.array(removed), pa.array(total(opens)), kept],
+        yield pa.record_batch([texts.rows.column("id"), pa.array(size), pa.array(removed), pa.array(total(opens)), kept],
                               names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _edge_texts(texts: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per edge anchor (doc_id, at, gram) with the text around it."""
-    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("edges"))
-    return texts.join(edges.hint("merge"), "doc_id").mapInArrow(
-        _surroundings, "doc_id long, at long, gram long, before long, around binary")
+    """One row per edge anchor (doc_id, digest, at, gram) with the text around it."""
+    edges = edges.groupBy(*KEY).agg(F.collect_list(F.struct("at", "gram")).alias("edges"))
+    return texts.drop("id").join(edges.hint("merge"), KEY).mapInArrow(
+        _surroundings, "doc_id long, digest long, at long, gram long, before long, around binary")
 
 
 def _common_repeats(texts: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Windows around common anchors that are not the first of their kind."""
     windows = scratch.save(_edge_texts(texts, edges).mapInArrow(
-        _list_windows, "doc_id long, first long, print long"), "windows")
-    place = F.struct("doc_id", "first")
+        _list_windows, "doc_id long, digest long, first long, print long"), "windows")
+    place = F.struct(*KEY, "first")
     earliest = windows.groupBy("print").agg(F.min(place).alias("earliest"))
     return windows.join(earliest, "print").where(place > F.col("earliest")) \
-        .select("doc_id", "first", (F.col("first") + LENGTH).alias("end"))
+        .select(*KEY, "first", (F.col("first") + LENGTH).alias("end"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Cut every 100-byte string that occurs earlier out of the documents.
 
     ``documents`` needs doc_id (long) and text; other columns are ignored. Texts count as
-    UTF-8 bytes, null as empty, and strings never cross documents. Rows that share both
-    doc_id and text are judged as one document. Returns one row per row: doc_id, n_bytes,
+    UTF-8 bytes, null as empty, and strings never cross documents. Documents without
+    doc_id come last. Of different texts with one doc_id any may count as earlier; rows that
+    share both doc_id (or its lack) and text are judged as one document. Returns one row per row: doc_id, n_bytes,
     n_removed, n_spans (stretches removed) and ``kept``, the remaining bytes in order; a
     cut may part a multi-byte character, so they are binary.
     """
     scratch = Scratch(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(_find_anchors, "doc_id long, at long, gram long, around long")
-    kind, same = W.partitionBy("gram"), W.partitionBy("gram", "around").orderBy("doc_id", "at")
+    doc_id = F.col("doc_id").cast("long")
+    texts = documents.select(doc_id.alias("id"), F.coalesce(doc_id, F.lit(2 ** 63 - 1)).alias("doc_id"),
+                             F.xxhash64("text").alias("digest"), "text")
+    found = texts.drop("id").mapInArrow(_find_anchors, "doc_id long, digest long, at long, gram long, around long")
+    kind, same = W.partitionBy("gram"), W.partitionBy("gram", "around").orderBy(*KEY, "at")
     found = found.withColumns({
         "first": F.rank().over(same) == 1,
         "differs": F.min("around").over(kind) != F.max("around").over(kind)}).where("not first or differs")
-    found = scratch.save(found.select("doc_id", "at", "gram", "first"), "anchors")
+    found = scratch.save(found.select(*KEY, "at", "gram", "first"), "anchors")
     edges = found.where("first")
     common = scratch.save(edges.groupBy("gram").count().where(F.col("count") > COMMON_ANCHOR).select("gram"), "common")
     any_common = not common.isEmpty()
     rare = edges.join(common, "gram", "left_anti") if any_common else edges
     repeats = scratch.save(_edge_texts(texts, rare).repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _sort_windows, "doc_id long, first long, end long"), "repeats")
+        _sort_windows, "doc_id long, digest long, first long, end long"), "repeats")
     if any_common:
         repeats = repeats.union(_common_repeats(texts, edges.join(common, "gram", "left_semi"), scratch))
     whole = found.where("not first").select(
-        "doc_id", (F.col("at") - _REACH).alias("first"), (F.col("at") + LENGTH).alias("end"))
-    spans = repeats.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
-    return scratch.result(texts.join(spans.hint("merge"), "doc_id", "left").mapInArrow(
+        *KEY, (F.col("at") - _REACH).alias("first"), (F.col("at") + LENGTH).alias("end"))
+    spans = repeats.union(whole).groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    return scratch.result(texts.join(spans.hint("merge"), KEY, "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -48,3 +48,13 @@ def test_equals_brute_force(spark, monkeypatch, sorted_rows, common):
 
 def test_empty_table(spark):
     assert rt.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_ids_missing_or_repeated(spark):
+    """Cuts belong to one text even where others share its doc_id or have none."""
+    passage, own = ("".join(f"{word} {k} " for k in range(40)) for word in ("shared", "single"))
+    rows = [(1, passage), (2, "short"), (2, own), (2, "before " + passage), (None, passage + "behind"), (None, own[:90]),
+            (None, None)]
+    found = rt.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    assert kept == sorted([(1, passage), (2, "short"), (2, own), (2, "before "), (0, "behind"), (0, own[:90]), (0, "")])
