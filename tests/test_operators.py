@@ -151,3 +151,26 @@ def test_exact_percentiles_without_groups_and_with_weights(spark):
         assert r["n"] == len(repeated)
         assert math.isclose(r["value"], float(np.quantile(repeated, r["prob"])), rel_tol=1e-12, abs_tol=1e-12)
     assert exact_percentiles(df.filter("v < 0"), "v", probs).count() == 0
+
+
+def test_spatial_joins_keep_exploded_geometry_off_the_driver(spark, capsys, tmp_path):
+    square = "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 3 1, 3 3, 1 3, 1 1))"
+    polygons = spark.createDataFrame([("a", square), ("b", "POLYGON ((4 0, 8 0, 8 4, 4 4, 4 0))")], "tract string, wkt string")
+    lines = spark.createDataFrame(
+        [("inside", "LINESTRING (0.2 0.2, 0.5 0.5)"), ("hole", "LINESTRING (1.5 1.5, 2.5 2.5)"),
+         ("edge", "LINESTRING (4 1, 4 2)"), ("through", "LINESTRING (-1 2, 9 2)"), ("apart", "LINESTRING (9 9, 10 10)")],
+        "route string, wkt string")
+    polygons.write.parquet(f"{tmp_path}/polygons")
+    lines.write.parquet(f"{tmp_path}/lines")
+    polygons = spark.read.parquet(f"{tmp_path}/polygons").select("tract", geo.parse_wkt("wkt", 4326).alias("geom"))
+    lines = spark.read.parquet(f"{tmp_path}/lines").select("route", geo.parse_wkt("wkt", 4326).alias("geom"))
+    met = spatial.lines_touching_polygons(lines, "route", polygons, "tract")
+    assert sorted(map(tuple, met.collect())) == [
+        ("edge", "a"), ("edge", "b"), ("inside", "a"), ("through", "a"), ("through", "b")]
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 2.0, 2.0)], "id long, px double, py double")
+    held = spatial.points_in_polygons(points, "id", polygons, "tract")
+    assert [tuple(r) for r in held.collect()] == [(1, "a")]
+    for joined in (met, held, spatial.overlay_pairs(polygons, "tract", polygons.withColumnRenamed("tract", "zone"), "zone"),
+                   spatial.ring_self_crossings(polygons, "tract")):
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
