@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import quality
 from tessera.plans import enrichment, modeling, panel, places, segregation
+from tessera.sources import workbooks
 from tessera.sources.schema import MEASURES, TARGETS
 
 
@@ -132,3 +133,16 @@ def test_every_raw_row_is_accounted_for(spark, small_dir, tmp_path):
     years = general.source_file.str.extract(r"([0-9]+)")[0].astype(int) % 100 + 2000
     typed = panel.ingest_workbooks(spark, small_dir).unionByName(panel.ingest_text_reports(spark, small_dir))
     assert general.groupby(years).n_rows.sum().to_dict() == {r.year: r["count"] for r in typed.groupBy("year").count().collect()}
+
+
+def test_workbook_rows_are_shuffled_once(spark, capsys):
+    headers = [("2019.xlsx", sheet, i, h) for sheet, names in (("General", ["RCDTS", "School Name"]), ("ELA", ["RCDTS", "% ELA"]))
+               for i, h in enumerate(names)]
+    rows = [("2019.xlsx", "General", 2, ["s1", "later"]), ("2019.xlsx", "General", 1, ["s1", "first"]),
+            ("2019.xlsx", "ELA", 1, ["s1", "41.5"])]
+    out = workbooks.ingest_workbooks(
+        spark.createDataFrame(rows, "source_file string, sheet string, row_no int, cells array<string>"),
+        spark.createDataFrame(headers, "source_file string, sheet string, col_no int, header string"))
+    out.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(school_id") == 2
+    assert [(r.school_id, r.year, r.school_name, r.y_ela_prof) for r in out.collect()] == [("s1", 2019, "first", 41.5)]
