@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tessera.functions import geometry as geo
 from tessera.operators import spatial
 from tessera.operators.ranking import exact_percentiles, global_rank, quantile_classes, rank_bins
 from tessera.operators.segregation import dissimilarity_contributions, dissimilarity_index, reconcile_index
+from tessera.plans.zones import clean_zone_layer
 
 
 def test_dissimilarity_matches_brute_force(spark):
@@ -174,3 +176,17 @@ def test_spatial_joins_keep_exploded_geometry_off_the_driver(spark, capsys, tmp_
                    spatial.ring_self_crossings(polygons, "tract")):
         joined.explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_zones_with_many_vertices_are_cleaned_in_time(spark, tmp_path):
+    """A clockwise, open ring of 1,500 vertices: the work must not grow with their square or cube."""
+    n = 1500
+    ring = [(round(1000 * math.cos(-2 * math.pi * i / n), 6), round(1000 * math.sin(-2 * math.pi * i / n), 6)) for i in range(n)]
+    wkt = "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in ring) + "))"
+    spark.createDataFrame([("z", "School", "LK", 3435, wkt)], "ncessch string, schnam string, stAbbrev string, srid int, wkt string") \
+        .write.parquet(str(tmp_path / "zones.parquet"))
+    began = time.monotonic()
+    row = clean_zone_layer(spark, str(tmp_path)).first()
+    assert row["n_vertices"] == n + 1
+    assert row["wkt"] == "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in [ring[0], *ring[:0:-1], ring[0]]) + "))"
+    assert time.monotonic() - began < 60
