@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import undash
@@ -20,15 +20,13 @@ def _settled(kept: DataFrame, keys: list[str], detail: str) -> DataFrame:
     of its school and file wins. Rows of the kind ``detail`` also need a used general row of
     the same school and year. A NULL school_id stands for a school of its own.
     """
-    place = ["source_file", "sheet", "kind", "year", "school_id"]
-    first = kept.groupBy(*[F.col(c).alias(f"_{c}") for c in place]).agg(F.min("order").alias("_order"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
-    chosen = kept.join(first, same).select(*keys, "kind", "year", "school_id", (F.col("order") == F.col("_order")).alias("_wins"))
-    general = first.where(F.col("_kind") != detail) \
-        .select(F.col("_year").alias("year"), F.col("_school_id").alias("school_id"), F.lit(True).alias("_general")).distinct()
-    return chosen.join(general, ["year", "school_id"], "left").select(
-        *keys, F.when(~F.col("_wins"), REPEATED)
-        .when((F.col("kind") == detail) & F.col("_general").isNull(), UNMATCHED).otherwise(USED).alias("status"))
+    school = Window.partitionBy("year", "school_id")
+    place = Window.partitionBy("source_file", "sheet", "kind", "year", "school_id")
+    known = F.col("year").isNotNull() & F.col("school_id").isNotNull()
+    return kept.withColumn("_general", known & F.max(F.col("kind") != detail).over(school)) \
+        .withColumn("_first", F.min("order").over(place)).select(
+        *keys, F.when(F.col("order") != F.col("_first"), REPEATED)
+        .when((F.col("kind") == detail) & ~F.col("_general"), UNMATCHED).otherwise(USED).alias("status"))
 
 
 def text_line_status(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tessera.operators import quality
 from tessera.plans import enrichment, modeling, panel, places, segregation
 from tessera.sources import workbooks
+from tessera.sources.reconciliation import text_line_status
 from tessera.sources.schema import MEASURES, TARGETS
+from tessera.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +148,9 @@ def test_workbook_rows_are_shuffled_once(spark, capsys):
     out.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(school_id") == 2
     assert [(r.school_id, r.year, r.school_name, r.y_ela_prof) for r in out.collect()] == [("s1", 2019, "first", 41.5)]
+
+
+def test_row_status_reads_each_line_at_most_twice(spark, small_dir):
+    """Splitting a line into its fields is most of the work, so it must not be repeated per step."""
+    plan = text_line_status(Tables(spark, small_dir).text_lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("Relation [") <= 2
