@@ -154,3 +154,18 @@ def test_row_status_reads_each_line_at_most_twice(spark, small_dir):
     """Splitting a line into its fields is most of the work, so it must not be repeated per step."""
     plan = text_line_status(Tables(spark, small_dir).text_lines)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("Relation [") <= 2
+
+
+def test_feature_values_are_not_shuffled_to_fill_them(spark):
+    values = spark.createDataFrame([("a", 1.0), ("a", None), ("a", 5.0), ("b", None)], "feature string, v double")
+    medians = spark.createDataFrame([("a", 3.0)], "feature string, median double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moments = modeling.filled_moments(values, medians)
+        assert "SortMergeJoin" not in moments._jdf.queryExecution().executedPlan().toString()
+        got = {r["feature"]: (r["mean"], r["sd"], r["median"]) for r in moments.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got["a"] == (3.0, pytest.approx(math.sqrt(8 / 3)), 3.0)
+    assert got["b"] == (None, None, None)
