@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import quality
 from tessera.plans import enrichment, modeling, panel, places, segregation
-from tessera.sources import workbooks
+from tessera.sources import text_reports, workbooks
 from tessera.sources.reconciliation import text_line_status
 from tessera.sources.schema import MEASURES, TARGETS
 from tessera.sources.tables import Tables
@@ -169,3 +169,16 @@ def test_feature_values_are_not_shuffled_to_fill_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert got["a"] == (3.0, pytest.approx(math.sqrt(8 / 3)), 3.0)
     assert got["b"] == (None, None, None)
+
+
+def test_school_panel_is_kept_as_compressed_files(spark, small_dir):
+    kept = panel.school_panel(spark, small_dir).inputFiles()
+    assert kept and all(name.endswith(".parquet") for name in kept)
+
+
+def test_lines_are_measured_without_splitting_them(spark):
+    # Lines made up for the test; separators inside quotes do not count.
+    lines = ["a;b;c", 'a;"b;c";d', "", ";;", 'é;"x', "one"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string") \
+        .select(text_reports.field_count(F.col("line")).alias("n"), F.size(text_reports.split_fields(F.col("line"))).alias("size"))
+    assert [r.n for r in rows.collect()] == [r["size"] for r in rows.collect()] == [3, 3, 1, 3, 2, 1]
